@@ -365,3 +365,46 @@ def lot_release_run(requests: DataFrame, lot_results: DataFrame) -> DataFrame:
         F.coalesce("channels_failed", F.lit(len(LOT_CHANNELS))).cast("long").alias("channels_failed"),
         F.coalesce("disposition", F.lit("FAIL")).alias("disposition"),
     )
+
+
+def lot_report(
+    requests: DataFrame, lot_results: DataFrame, labels: DataFrame, software_version: str, generated_at: str
+) -> DataFrame:
+    """One nested report record per requested lot: the content of the printed lot report as data."""
+    chosen, release = request_release(requests, lot_results)
+    key = REQUEST_KEY
+    matrix = release.ink_matrix.groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("ink", "green", "red"))).alias("ink_matrix")
+    )
+    detail = release.channel_detail(labels).groupBy(*key, "channel").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "row", "parameter", "specification", "value", "result", "batch_specification", "batch_value",
+            "batch_result",
+        ))).alias("detail")
+    )
+    channels = (
+        release.channel_counts.join(release.channel_verdicts, [*key, "channel"])
+        .join(detail, [*key, "channel"], "left")
+        .groupBy(*key)
+        .agg(F.array_sort(F.collect_list(F.struct(
+            "channel", "sensors", "passing", "failing", "result", "detail"
+        ))).alias("channels"))
+    )
+    return (
+        chosen.join(release.disposition, key, "left")
+        .join(matrix, key, "left")
+        .join(channels, key, "left")
+        .select(
+            *key,
+            "results_file",
+            "analysis_date",
+            "operator",
+            F.lit(software_version).alias("software_version"),
+            F.lit(generated_at).alias("generated_at"),
+            F.coalesce("disposition", F.lit("FAIL")).alias("disposition"),
+            "channels_passed",
+            "channels_failed",
+            "ink_matrix",
+            "channels",
+        )
+    )

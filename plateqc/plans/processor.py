@@ -19,6 +19,7 @@ from plateqc.operators import batches as B
 from plateqc.operators import quarantine as Q
 from plateqc.operators import readings as R
 from plateqc.operators import sensors as S
+from plateqc.operators import wide as W
 from plateqc.operators.specs import SpecSheet, load_spec_sheet
 
 SENSOR_CATALOG_COLUMNS = R.SENSOR_KEY + ["run_date", "sensor_print_date", "analyte", "run_num", "sensor_num"]
@@ -146,6 +147,15 @@ class PlateJudgement:
         catalog = self.screen.where(F.col("member") & ~F.col("quarantined")).select(*B.BATCH_KEY)
         return B.batch_centre_means(catalog, self.readings_all_files, self.sheet)
 
+    # export
+    @cached_property
+    def wide_results(self) -> DataFrame:
+        """The per-well results table in its exported column layout."""
+        return W.wide_results(
+            self.clean_readings, self.annotated_readings, self.sensors, self.batches, self.batch_centre_means,
+            self.sheet,
+        )
+
     # other views of the same measurements
     @cached_property
     def superseded_readings(self) -> DataFrame:

@@ -139,6 +139,18 @@ def batch_system_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
                       system_name(F.col("batch_id")).alias("system"))
 
 
+def wide_results_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-well results table: one row per judged well, 218 named columns plus the source file."""
+    return judgement(spark, tables_dir).wide_results
+
+
+def unpivot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide results turned back into long readings per channel."""
+    from plateqc.operators.wide import unpivot_results as unpivot
+
+    return unpivot(judgement(spark, tables_dir).wide_results)
+
+
 # operations
 
 
@@ -306,6 +318,17 @@ def lot_release_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LO.lot_release_run(read_table(spark, tables_dir, "report_requests"), _lot_results(spark, tables_dir))
 
 
+def lot_report(spark: SparkSession, tables_dir: str, generated_at: str | None = None) -> DataFrame:
+    """One nested report record per requested lot, with ink matrix, channel counts, verdicts and detail."""
+    from plateqc import __version__
+
+    stamp = generated_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    labels = SP.spec_labels(read_table(spark, tables_dir, "channel_specs"))
+    return LO.lot_report(
+        read_table(spark, tables_dir, "report_requests"), _lot_results(spark, tables_dir), labels, __version__, stamp
+    )
+
+
 # variance study
 
 
