@@ -129,3 +129,44 @@ def iso_date_text(text: Column) -> Column:
     """A ``yyyy-M-d`` text (one- or two-digit month and day) as a date, null if invalid."""
     ok = text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
     return F.when(ok, F.try_to_date(text, "yyyy-M-d"))
+
+
+# SQL text forms of the same expressions. Each output column is then created
+# with a single ``F.expr`` call, which keeps plan construction cheap when a
+# query builds hundreds of expressions.
+
+
+def sql_list(values) -> str:
+    return ", ".join("'" + str(v).replace("'", "''") + "'" for v in values)
+
+
+def round4_sql(x: str) -> str:
+    return f"(rint(({x}) * 10000.0D) / 10000.0D)"
+
+
+def percent_rate_sql(num: str, den: str) -> str:
+    return round4_sql(f"CASE WHEN {den} > 0 THEN 100.0D * {num} / {den} ELSE 0.0D END")
+
+
+def strictly_sql(value: str, op: str, limit: float | str) -> str:
+    """Strict comparison as SQL; ``op`` is '<' or '>' (text) or a column name holding it."""
+    lim = repr(float(limit)) + "D" if isinstance(limit, (int, float)) else limit
+    if op in ("<", ">"):
+        test = f"({value}) {op} {lim}"
+    else:
+        test = f"CASE WHEN {op} = '<' THEN ({value}) < {lim} WHEN {op} = '>' THEN ({value}) > {lim} END"
+    return f"coalesce(CASE WHEN NOT isnan({value}) THEN {test} END, false)"
+
+
+def channel_name_sql(spot_id: str, spot_type: str, colour: str) -> str:
+    return (f"concat(regexp_replace({spot_id}, '[.0]+$', ''), "
+            f"CASE WHEN {spot_type} = '{LEAK_SPOT}' THEN ' LD' ELSE '' END, ' ', {colour})")
+
+
+def nan_to_null_sql(x: str) -> str:
+    return f"CASE WHEN isnan({x}) THEN CAST(NULL AS DOUBLE) ELSE {x} END"
+
+
+def is_centre_sql(well: str, channel: str) -> str:
+    return (f"CASE WHEN {channel} LIKE '% LD %' THEN {well} IN ({sql_list(CENTRE_LEAK_SPOTS)}) "
+            f"ELSE {well} IN ({sql_list(CENTRE_WELLS)}) END")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateqc.functions.expressions import is_centre, percent_rate, round4, strictly
+from plateqc.functions.expressions import is_centre, percent_rate_sql, round4, strictly_sql
 from plateqc.operators.readings import SENSOR_KEY
 from plateqc.operators.specs import SpecSheet
 
@@ -19,11 +19,11 @@ BATCH_KEY = ["source_file", "batch_id"]
 def batch_measures(sensors: DataFrame) -> DataFrame:
     """Per batch: sensor counts by analyte, sensors passing performance, uniform sensors."""
     return sensors.groupBy(*BATCH_KEY).agg(
-        F.count("*").alias("sensors"),
-        F.count_if(F.col("analyte") == "SO2").alias("so2_sensors"),
-        F.count_if(F.col("analyte") == "NH3").alias("nh3_sensors"),
-        F.count_if("sensor_pass").alias("passing"),
-        F.count_if("uniform").alias("uniform"),
+        F.expr("count(1)").alias("sensors"),
+        F.expr("count_if(analyte = 'SO2')").alias("so2_sensors"),
+        F.expr("count_if(analyte = 'NH3')").alias("nh3_sensors"),
+        F.expr("count_if(sensor_pass)").alias("passing"),
+        F.expr("count_if(uniform)").alias("uniform"),
     )
 
 
@@ -35,25 +35,24 @@ def batch_table(flagged_screen: DataFrame, measures: DataFrame, sheet: SpecSheet
     """
     perf = sheet.rollup("Batch Performance")
     unif = sheet.rollup("Batch Uniformity")
-    members = flagged_screen.where(F.col("member") & ~F.col("quarantined")).select(*BATCH_KEY, "batch")
-    out = members.join(measures, BATCH_KEY, "left")
+    members = flagged_screen.where("member AND NOT quarantined").select(*BATCH_KEY, "batch")
     counts = ["sensors", "so2_sensors", "nh3_sensors", "passing", "uniform"]
-    out = out.select(*BATCH_KEY, "batch", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
-    perf_rate = percent_rate(F.col("passing"), F.col("sensors"))
-    unif_rate = percent_rate(F.col("uniform"), F.col("sensors"))
-    out = out.withColumn("perf_rate", perf_rate).withColumn("unif_rate", unif_rate)
-    out = out.withColumn("perf_pass", strictly(F.col("perf_rate"), perf.op, perf.limit)).withColumn(
-        "unif_pass", strictly(F.col("unif_rate"), unif.op, unif.limit)
+    out = members.join(measures, BATCH_KEY, "left").selectExpr(
+        *BATCH_KEY, "batch", *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in counts]
     )
-    both = F.col("perf_pass") & F.col("unif_pass")
-    failed_on = (
-        F.when(both, F.lit(None).cast("string"))
-        .when(~F.col("perf_pass") & ~F.col("unif_pass"), F.lit("both"))
-        .when(~F.col("perf_pass"), F.lit("performance"))
-        .otherwise(F.lit("uniformity"))
-    )
-    return out.withColumn("disposition", F.when(both, F.lit("PASS")).otherwise(F.lit("FAIL"))).withColumn(
-        "failed_on", failed_on
+    perf_rate = percent_rate_sql("passing", "sensors")
+    unif_rate = percent_rate_sql("uniform", "sensors")
+    perf_pass = strictly_sql(perf_rate, perf.op, perf.limit)
+    unif_pass = strictly_sql(unif_rate, unif.op, unif.limit)
+    return out.selectExpr(
+        "*",
+        f"{perf_rate} AS perf_rate",
+        f"{unif_rate} AS unif_rate",
+        f"{perf_pass} AS perf_pass",
+        f"{unif_pass} AS unif_pass",
+        f"CASE WHEN {perf_pass} AND {unif_pass} THEN 'PASS' ELSE 'FAIL' END AS disposition",
+        f"CASE WHEN {perf_pass} AND {unif_pass} THEN NULL WHEN NOT {perf_pass} AND NOT {unif_pass} THEN 'both' "
+        f"WHEN NOT {perf_pass} THEN 'performance' ELSE 'uniformity' END AS failed_on",
     )
 
 

@@ -14,36 +14,33 @@ from plateqc.functions.expressions import (
     IGNORED_SPOT_IDS,
     INCUBATION,
     SENTINEL_COLUMNS,
-    SENTINEL_VALUE,
-    channel_name,
+    channel_name_sql,
+    sql_list,
 )
 from plateqc.operators.specs import SpecSheet
 
 REASONS = ("sentinel", "unknown_analyte", "unknown_channel", "missing_run_num", "batch_letter_conflict")
 
 
+SENTINEL_SQL = " OR ".join(f"coalesce({c} = -1000000.0D, false)" for c in SENTINEL_COLUMNS)
+KEPT_SPOT_SQL = f"(SpotID IS NULL OR SpotID NOT IN ({sql_list(IGNORED_SPOT_IDS)}))"
+ANALYSED_SQL = (f"{KEPT_SPOT_SQL} AND coalesce(img_type = '{INCUBATION}', false) AND run_name IS NOT NULL "
+                "AND frame IS NOT NULL AND batch_id IS NOT NULL AND batch IS NOT NULL")
+
+
 def is_sentinel_row() -> F.Column:
-    cond = F.lit(False)
-    for c in SENTINEL_COLUMNS:
-        cond = cond | F.coalesce(F.col(c) == F.lit(SENTINEL_VALUE), F.lit(False))
-    return cond
+    """Rows carrying the error marker in any of the four diff columns."""
+    return F.expr(SENTINEL_SQL)
 
 
 def kept_spot() -> F.Column:
     """Rows that are not calibration spots; a null spot id is kept (and later rejected)."""
-    return F.col("SpotID").isNull() | ~F.col("SpotID").isin(*IGNORED_SPOT_IDS)
+    return F.expr(KEPT_SPOT_SQL)
 
 
 def is_analysed_row() -> F.Column:
     """Rows the judgement reads: incubation images of real spots with a full sensor key."""
-    return (
-        kept_spot()
-        & F.coalesce(F.col("img_type") == F.lit(INCUBATION), F.lit(False))
-        & F.col("run_name").isNotNull()
-        & F.col("frame").isNotNull()
-        & F.col("batch_id").isNotNull()
-        & F.col("batch").isNotNull()
-    )
+    return F.expr(ANALYSED_SQL)
 
 
 def file_batch_screen(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
@@ -52,22 +49,22 @@ def file_batch_screen(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
     ``member`` marks a batch that exists for the processor: some non-calibration
     row with a batch id and letter, whatever its image type.
     """
-    analysed = is_analysed_row()
-    channels = list(sheet.channel_names)
-    green = channel_name(F.col("SpotID"), F.col("spot_type"), F.lit("G"))
-    red = channel_name(F.col("SpotID"), F.col("spot_type"), F.lit("R"))
-    known_channel = F.coalesce(green.isin(*channels) & red.isin(*channels), F.lit(False))
-    known_analyte = F.coalesce(F.col("analyte").isin(*sheet.analytes), F.lit(False))
-    member = kept_spot() & F.col("batch_id").isNotNull() & F.col("batch").isNotNull()
+    channels = sql_list(sheet.channel_names)
+    green = channel_name_sql("SpotID", "spot_type", "'G'")
+    red = channel_name_sql("SpotID", "spot_type", "'R'")
+    known_channel = f"coalesce({green} IN ({channels}) AND {red} IN ({channels}), false)"
+    known_analyte = f"coalesce(analyte IN ({sql_list(sheet.analytes)}), false)"
+    member = f"({KEPT_SPOT_SQL} AND batch_id IS NOT NULL AND batch IS NOT NULL)"
+    a = f"({ANALYSED_SQL})"
     return measurements.groupBy("source_file", "batch_id").agg(
-        F.max(is_sentinel_row()).alias("sentinel"),
-        F.max(analysed & ~known_analyte).alias("unknown_analyte"),
-        F.max(analysed & ~known_channel).alias("unknown_channel"),
-        F.max(analysed & F.col("run_num").isNull()).alias("missing_run_num"),
-        F.min(F.when(analysed, F.col("batch"))).alias("first_letter"),
-        F.max(F.when(analysed, F.col("batch"))).alias("last_letter"),
-        F.max(member).alias("member"),
-        F.max(F.when(member, F.col("batch"))).alias("batch"),
+        F.expr(f"max({SENTINEL_SQL})").alias("sentinel"),
+        F.expr(f"max({a} AND NOT {known_analyte})").alias("unknown_analyte"),
+        F.expr(f"max({a} AND NOT {known_channel})").alias("unknown_channel"),
+        F.expr(f"max({a} AND run_num IS NULL)").alias("missing_run_num"),
+        F.expr(f"min(CASE WHEN {a} THEN batch END)").alias("first_letter"),
+        F.expr(f"max(CASE WHEN {a} THEN batch END)").alias("last_letter"),
+        F.expr(f"max({member})").alias("member"),
+        F.expr(f"max(CASE WHEN {member} THEN batch END)").alias("batch"),
     )
 
 

@@ -18,8 +18,9 @@ from plateqc.functions.expressions import (
     IGNORED_SPOT_IDS,
     channel_base,
     channel_name,
-    nan_to_null,
-    strictly,
+    channel_name_sql,
+    nan_to_null_sql,
+    strictly_sql,
 )
 from plateqc.operators.quarantine import is_analysed_row
 from plateqc.operators.specs import SpecSheet, spec_frame
@@ -40,27 +41,21 @@ def analysed_rows(measurements: DataFrame) -> DataFrame:
     return measurements.where(is_analysed_row()).select(*ROW_COLUMNS)
 
 
+SENSOR_ATTRIBUTES = ["run_date", "sensor_print_date", "analyte", "run_num", "img_type"]
+
+_KEY_SQL = ", ".join(SENSOR_KEY)
+
+
 def explode_readings(rows: DataFrame) -> DataFrame:
     """Each spot row gives a green and a red reading (value = percent change, intensity)."""
-    colours = F.array(
-        F.struct(F.lit("G").alias("colour"), nan_to_null(F.col("G_diff_perc")).alias("value"),
-                 nan_to_null(F.col("Gc")).alias("intensity")),
-        F.struct(F.lit("R").alias("colour"), nan_to_null(F.col("R_diff_perc")).alias("value"),
-                 nan_to_null(F.col("Rc")).alias("intensity")),
+    colours = (
+        f"inline(array(named_struct('colour', 'G', 'value', {nan_to_null_sql('G_diff_perc')}, "
+        f"'intensity', {nan_to_null_sql('Gc')}), named_struct('colour', 'R', 'value', "
+        f"{nan_to_null_sql('R_diff_perc')}, 'intensity', {nan_to_null_sql('Rc')})))"
     )
-    return rows.select(
-        *SENSOR_KEY,
-        F.col("Well").alias("well"),
-        "row_ord",
-        "spot_type",
-        "SpotID",
-        "run_date",
-        "sensor_print_date",
-        "analyte",
-        "run_num",
-        "img_type",
-        F.inline(colours),
-    ).withColumn("channel", channel_name(F.col("SpotID"), F.col("spot_type"), F.col("colour")))
+    return rows.selectExpr(
+        *SENSOR_KEY, "Well AS well", "row_ord", "spot_type", "SpotID", *SENSOR_ATTRIBUTES, colours
+    ).selectExpr("*", f"{channel_name_sql('SpotID', 'spot_type', 'colour')} AS channel")
 
 
 def partition_by_sensor(rows: DataFrame) -> DataFrame:
@@ -68,9 +63,6 @@ def partition_by_sensor(rows: DataFrame) -> DataFrame:
     return rows.repartition(*SENSOR_KEY)
 
 
-SENSOR_ATTRIBUTES = ["run_date", "sensor_print_date", "analyte", "run_num", "img_type"]
-
-
 def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
     """Deduplicated readings of all files with their spec check, partitioned by sensor.
 
@@ -83,40 +75,35 @@ def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecShe
     rows = partition_by_sensor(analysed_rows(measurements))
     readings = explode_readings(rows)
     # Last copy of a re-measured reading wins; the first row fixes well and sensor attributes.
+    attrs = ", ".join(SENSOR_ATTRIBUTES)
     deduped = readings.groupBy(*READING_KEY).agg(
-        F.max(F.struct("row_ord", "value", "intensity")).alias("kept"),
-        F.min(F.struct("row_ord", "spot_type", *SENSOR_ATTRIBUTES)).alias("first"),
+        F.expr("max(struct(row_ord, value, intensity))").alias("kept"),
+        F.expr(f"min(struct(row_ord, spot_type, {attrs}))").alias("first"),
     )
-    by_well = Window.partitionBy(*WELL_KEY)
-    by_sensor = Window.partitionBy(*SENSOR_KEY)
-    specs = spec_frame(spark, sheet).select(
-        "channel",
-        F.col("analyte").alias("spec_analyte"),
-        F.col("gating").alias("spec_gating"),
-        "op",
-        "limit",
+    specs = spec_frame(spark, sheet).selectExpr(
+        "channel", "analyte AS spec_analyte", "gating AS spec_gating", "op", "`limit` AS spec_limit"
     )
-    sensor_first = F.min("first").over(by_sensor)
-    out = deduped.select(
+    first = f"min(first) OVER (PARTITION BY {_KEY_SQL})"
+    out = deduped.selectExpr(
         *READING_KEY,
-        F.min("first").over(by_well)["spot_type"].alias("spot_type"),
-        F.struct(*[sensor_first[a].alias(a) for a in SENSOR_ATTRIBUTES]).alias("sensor_first"),
-        F.col("kept.value").alias("value"),
-        F.col("kept.intensity").alias("intensity"),
+        f"min(first) OVER (PARTITION BY {_KEY_SQL}, well).spot_type AS spot_type",
+        f"struct({', '.join(f'{first}.{a} AS {a}' for a in SENSOR_ATTRIBUTES)}) AS sensor_first",
+        "kept.value AS value",
+        "kept.intensity AS intensity",
     ).join(specs, "channel", "left")
-    mapped = F.coalesce(F.col("spec_analyte") == F.col("sensor_first.analyte"), F.lit(False))
-    gating = mapped & F.coalesce(F.col("spec_gating"), F.lit(False))
-    return out.select(
+    mapped = "coalesce(spec_analyte = sensor_first.analyte, false)"
+    gating = f"({mapped} AND coalesce(spec_gating, false))"
+    return out.selectExpr(
         *SENSOR_KEY,
         "well",
         "spot_type",
         "channel",
-        F.col("sensor_first.analyte").alias("sensor_analyte"),
+        "sensor_first.analyte AS sensor_analyte",
         "value",
         "intensity",
-        mapped.alias("mapped"),
-        gating.alias("gating"),
-        F.when(gating, strictly(F.col("value"), F.col("op"), F.col("limit"))).alias("passes"),
+        f"{mapped} AS mapped",
+        f"{gating} AS gating",
+        f"CASE WHEN {gating} THEN {strictly_sql('value', 'op', 'spec_limit')} END AS passes",
         "sensor_first",
     )
 

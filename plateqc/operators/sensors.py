@@ -14,13 +14,17 @@ from plateqc.functions.expressions import (
     WELL_SPOT,
     is_centre,
     is_leak_channel,
-    percent_rate,
+    percent_rate_sql,
     round4,
+    round4_sql,
     strictly,
+    strictly_sql,
 )
 from plateqc.operators.readings import SENSOR_ATTRIBUTES, SENSOR_KEY, WELL_KEY
 from plateqc.operators.specs import SpecSheet
 
+_KEY = ", ".join(SENSOR_KEY)
+
 
 def well_verdicts(readings: DataFrame) -> DataFrame:
     """A well passes if every gating reading present in it passes."""
@@ -49,69 +53,65 @@ def sensor_summary(readings: DataFrame, sheet: SpecSheet) -> DataFrame:
     sensor-level aggregate: one pass, no shuffle.
     """
     cv_limit = sheet.rollup("Sensor Uniformity CV")
-    by_well = Window.partitionBy(*WELL_KEY)
-    by_channel = Window.partitionBy(*SENSOR_KEY, "channel")
-    well_first = F.row_number().over(by_well.orderBy("channel")) == 1
-    channel_first = F.row_number().over(by_channel.orderBy("well")) == 1
-    gating_n = F.count_if("gating").over(by_well)
-    well_pass = F.bool_and(~F.col("gating") | F.coalesce("passes", F.lit(False))).over(by_well)
-    cv = _cv(
-        F.count(F.lit(1)).over(by_channel),
-        F.count("intensity").over(by_channel),
-        F.avg("intensity").over(by_channel),
-        F.stddev_pop("intensity").over(by_channel),
-    )
-    annotated = readings.select(
+    well = f"PARTITION BY {_KEY}, well"
+    chan = f"PARTITION BY {_KEY}, channel"
+    mean = f"avg(intensity) OVER ({chan})"
+    cv = (f"CASE WHEN count(intensity) OVER ({chan}) = count(1) OVER ({chan}) THEN "
+          + round4_sql(f"CASE WHEN {mean} = 0 THEN 0.0D ELSE 100.0D * stddev_pop(intensity) OVER ({chan}) / {mean} END")
+          + " END")
+    annotated = readings.selectExpr(
         *SENSOR_KEY,
         "channel",
         "sensor_first",
-        (F.col("spot_type") == WELL_SPOT).alias("regular"),
-        (well_first & (gating_n > 0)).alias("judged_well"),
-        well_pass.alias("well_pass"),
-        (channel_first & F.col("gating") & ~is_leak_channel(F.col("channel"))).alias("cv_channel"),
-        strictly(cv, cv_limit.op, cv_limit.limit).alias("cv_pass"),
+        f"spot_type = '{WELL_SPOT}' AS regular",
+        f"row_number() OVER ({well} ORDER BY channel) = 1 AND count_if(gating) OVER ({well}) > 0 AS judged_well",
+        f"bool_and(NOT gating OR coalesce(passes, false)) OVER ({well}) AS well_pass",
+        f"row_number() OVER ({chan} ORDER BY well) = 1 AND gating AND channel NOT LIKE '% LD %' AS cv_channel",
+        f"{strictly_sql(cv, cv_limit.op, cv_limit.limit)} AS cv_pass",
     )
-    regular = F.col("regular")
-    judged = F.col("judged_well")
-    failed_cv = F.col("cv_channel") & ~F.col("cv_pass")
     return annotated.groupBy(*SENSOR_KEY).agg(
-        F.min("sensor_first").alias("sensor_first"),
-        F.count_if(judged & regular).alias("regular_wells"),
-        F.count_if(judged & regular & F.col("well_pass")).alias("regular_passing"),
-        F.count_if(judged & ~regular).alias("leak_wells"),
-        F.count_if(judged & ~regular & F.col("well_pass")).alias("leak_passing"),
-        F.array_sort(F.collect_list(F.when(failed_cv, F.col("channel")))).alias("failed_cv_channels"),
-    ).select(
+        F.expr("min(sensor_first)").alias("sensor_first"),
+        F.expr("count_if(judged_well AND regular)").alias("regular_wells"),
+        F.expr("count_if(judged_well AND regular AND well_pass)").alias("regular_passing"),
+        F.expr("count_if(judged_well AND NOT regular)").alias("leak_wells"),
+        F.expr("count_if(judged_well AND NOT regular AND well_pass)").alias("leak_passing"),
+        F.expr("array_sort(collect_list(CASE WHEN cv_channel AND NOT cv_pass THEN channel END))")
+        .alias("failed_cv_channels"),
+    ).selectExpr(
         *SENSOR_KEY,
-        *[F.col("sensor_first")[a].alias(a) for a in SENSOR_ATTRIBUTES],
+        *[f"sensor_first.{a} AS {a}" for a in SENSOR_ATTRIBUTES],
         "regular_wells",
         "regular_passing",
         "leak_wells",
         "leak_passing",
         "failed_cv_channels",
-        (F.size("failed_cv_channels") == 0).alias("uniform"),
+        "size(failed_cv_channels) = 0 AS uniform",
     )
 
 
 def label_sensors(sensors: DataFrame) -> DataFrame:
     """``<analyte>_<n>`` labels, n counting per file, batch and analyte in text order of (run_name, frame)."""
-    order = Window.partitionBy("source_file", "batch_id", "analyte").orderBy("run_name", "frame")
-    n = F.row_number().over(order)
-    return sensors.withColumn("sensor_num", F.concat(F.col("analyte"), F.lit("_"), n.cast("string")))
+    return sensors.selectExpr(
+        "*",
+        "concat(analyte, '_', CAST(row_number() OVER (PARTITION BY source_file, batch_id, analyte "
+        "ORDER BY run_name, frame) AS STRING)) AS sensor_num",
+    )
 
 
 def with_sensor_verdicts(summary: DataFrame, sheet: SpecSheet) -> DataFrame:
     """Adds the rounded pass rates and the performance verdicts to a sensor summary."""
     limit = sheet.rollup("Sensor Performance")
-    regular_rate = percent_rate(F.col("regular_passing"), F.col("regular_wells"))
-    leak_rate = F.when(F.col("leak_wells") > 0, percent_rate(F.col("leak_passing"), F.col("leak_wells")))
-    out = summary.withColumn("regular_rate", regular_rate).withColumn("leak_rate", leak_rate)
-    regular_pass = strictly(F.col("regular_rate"), limit.op, limit.limit)
-    leak_pass = F.when(F.col("leak_rate").isNotNull(), strictly(F.col("leak_rate"), limit.op, limit.limit))
-    return (
-        out.withColumn("regular_pass", regular_pass)
-        .withColumn("leak_pass", leak_pass)
-        .withColumn("sensor_pass", F.col("regular_pass") & F.coalesce(F.col("leak_pass"), F.lit(True)))
+    regular_rate = percent_rate_sql("regular_passing", "regular_wells")
+    leak_rate = f"CASE WHEN leak_wells > 0 THEN {percent_rate_sql('leak_passing', 'leak_wells')} END"
+    regular_pass = strictly_sql(regular_rate, limit.op, limit.limit)
+    leak_pass = f"CASE WHEN leak_wells > 0 THEN {strictly_sql(leak_rate, limit.op, limit.limit)} END"
+    return summary.selectExpr(
+        "*",
+        f"{regular_rate} AS regular_rate",
+        f"{leak_rate} AS leak_rate",
+        f"{regular_pass} AS regular_pass",
+        f"{leak_pass} AS leak_pass",
+        f"{regular_pass} AND coalesce({leak_pass}, true) AS sensor_pass",
     )
 
 
