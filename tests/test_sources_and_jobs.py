@@ -144,3 +144,48 @@ def test_requests_select_lots_and_dates(spark, scratch):
     assert [d["parameter"] for d in g["detail"]] == ["SO2", "Performance", "Uniformity"]
     assert g["detail"][1]["result"] == "PASS\nPASS\nPASS"
     assert len(os.listdir(f"{scratch}/reports")) > 0
+
+
+def test_results_read_by_name_and_bad_types_rejected(spark, scratch):
+    import pytest
+
+    from plateqc.sources.results_files import read_results
+
+    cols = {"batch_id": "string", "sensor_num": "string", "well_pass_rate": "double"}
+    write_csv(f"{scratch}/r/2025-01-02-QC-1_results.csv", ["sensor_num", "batch_id", "well_pass_rate"],
+              [{"batch_id": "L1", "sensor_num": "SO2_1", "well_pass_rate": "95.5"}])
+    write_csv(f"{scratch}/r/2025-01-03-QC-2_results.csv", ["well_pass_rate", "x", "batch_id", "sensor_num"],
+              [{"batch_id": "L2", "sensor_num": "NH3_1", "well_pass_rate": "80"}])
+    spark.createDataFrame([("L3", "SO2_2", 1.0)], "batch_id string, sensor_num string, well_pass_rate double") \
+        .coalesce(1).write.parquet(f"{scratch}/p")
+    pq = [os.path.join(f"{scratch}/p", f) for f in os.listdir(f"{scratch}/p") if f.endswith(".parquet")]
+    csvs = [os.path.join(f"{scratch}/r", f) for f in sorted(os.listdir(f"{scratch}/r"))]
+    got = sorted((r["results_file"][:10], r["batch_id"], r["sensor_num"], r["well_pass_rate"])
+                 for r in read_results(spark, csvs + pq, cols).collect())
+    assert got[:2] == [("2025-01-02", "L1", "SO2_1", 95.5), ("2025-01-03", "L2", "NH3_1", 80.0)]
+    assert got[2][1:] == ("L3", "SO2_2", 1.0)
+    with pytest.raises(ValueError):
+        read_results(spark, [f"{scratch}/r/notes.txt"], cols)
+
+
+def test_archive_backfill_writes_under_tags(spark, scratch):
+    import datetime as dt
+
+    from plateqc.plans.jobs import run_archive_backfill
+
+    a = Plate("/mnt/plates/z_archive/2025-01/x_proc.csv").sensor(run_num=8, wells=12)
+    s = Plate("/mnt/plates/z_archive/2025-01/Daily_SUMMARY_proc.csv").sensor(run_num=8, wells=12)
+    top = Plate("/mnt/plates/z_archive/y_proc.csv").sensor(run_num=8, wells=12)
+    t = dt.datetime(2025, 1, 10)
+    landed = spark.createDataFrame(
+        [(i, p, "z_archive", "QC", t, t, 1, 1) for i, p in enumerate([a.source_file, s.source_file, top.source_file])],
+        "file_id long, path string, root string, area string, arrived_at timestamp, modified_at timestamp, "
+        "size_bytes long, data_rows long",
+    )
+    out = f"{scratch}/archive"
+    run = run_archive_backfill(spark, frame(spark, a.rows + s.rows + top.rows), specs_df(spark), landed, out)
+    assert sorted((r["source_file"], r["tag"]) for r in run.dispositions.collect()) == [
+        (a.source_file, "2025-01"), (top.source_file, "unknown")]
+    assert sorted(p for p in os.listdir(out) if p.startswith("tag=")) == ["tag=2025-01", "tag=unknown"]
+    again = run_archive_backfill(spark, frame(spark, a.rows + top.rows), specs_df(spark), landed, out)
+    assert {r["status"] for r in again.status.collect()} == {"exists_kept"}
