@@ -55,3 +55,22 @@ def test_judged_copy(spark, judged_tables, name):
 
 def test_judged_copy_has_verdicts(spark, judged_tables):
     assert T.batch_release_run(spark, judged_tables).count() > 0
+
+
+SHEET_FREE = sorted(
+    n for n in REFERENCE_SQL
+    if n not in PROCESSOR_QUERIES and n not in ("channel_names", "parsed_specs", "rollup_limits", "spec_labels")
+)
+
+
+@pytest.mark.parametrize("name", SHEET_FREE)
+def test_odd_tables(spark, name):
+    check(spark, name, data_dir("odd"))
+
+
+def test_odd_sheet_is_rejected_by_processor_queries(spark):
+    from plateqc.operators.specs import SpecSheetError
+
+    for name in ("batch_release_run", "parsed_specs", "clean_readings"):
+        with pytest.raises(SpecSheetError):
+            getattr(T, name)(spark, data_dir("odd")).collect()
