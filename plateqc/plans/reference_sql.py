@@ -521,6 +521,108 @@ VARIANCE_COMPONENTS_SQL = _STUDY + "SELECT channel, family, n_batches, mu, sigma
 FAMILY_PAIRS_SQL = _STUDY + "SELECT * FROM pairs"
 FAMILY_CORRELATION_SQL = _STUDY + "SELECT * FROM corr"
 
+# Operational views and jobs over the processor's tables.
+
+_FILES = """, files AS (
+  SELECT source_file, min(arrived_at) AS arrival, first(run_date ORDER BY row_ord) AS run_date
+  FROM measurements GROUP BY source_file)
+"""
+
+SYSTEM_PASS_RATES_SQL = PROCESSOR_CTES + """, firstrun AS (
+  SELECT source_file, batch_id, first(run_date ORDER BY row_ord) AS run_date FROM an GROUP BY ALL),
+sys AS (
+  SELECT CASE WHEN substr(r.batch_id, 9, 1) IN ('A', 'B', 'C', 'D', 'E') THEN 'Stonehenge'
+              WHEN substr(r.batch_id, 9, 1) IN ('J', 'K', 'L', 'M', 'N') THEN 'Colosseum'
+              WHEN substr(r.batch_id, 9, 1) IN ('S', 'T', 'U', 'V', 'W') THEN 'Acropolis' ELSE '' END AS system,
+         substr(f.run_date, 1, 6) AS month, r.disposition
+  FROM release r JOIN firstrun f USING (source_file, batch_id))
+SELECT system, month, count(*) AS batches, count(*) FILTER (WHERE disposition = 'PASS') AS passed,
+  count(*) FILTER (WHERE disposition = 'PASS') / count(*) AS pass_share
+FROM sys GROUP BY ALL"""
+
+CHANNEL_FAILURE_PARETO_SQL = PROCESSOR_CTES + """, c AS (
+  SELECT sensor_analyte, channel, count(*) AS readings, count(*) FILTER (WHERE NOT coalesce(passes, false)) AS failed
+  FROM clean WHERE gating GROUP BY ALL)
+SELECT sensor_analyte, channel, readings, failed, failed / readings AS fail_share,
+  rank() OVER (PARTITION BY sensor_analyte ORDER BY failed DESC) AS rank
+FROM c"""
+
+BATCH_RETEST_HISTORY_SQL = PROCESSOR_CTES + _FILES + """, h AS (
+  SELECT r.batch_id, r.source_file, r.disposition, f.arrival FROM release r JOIN files f USING (source_file))
+SELECT batch_id, count(*) AS files, list(disposition ORDER BY arrival, source_file) AS dispositions,
+  arg_max(source_file, (arrival, source_file)) AS latest_file,
+  arg_max(disposition, (arrival, source_file)) AS latest_disposition,
+  bool_or(disposition = 'PASS') AS ever_passed
+FROM h GROUP BY batch_id HAVING count(*) >= 2"""
+
+DAILY_QC_SUMMARY_SQL = PROCESSOR_CTES + _FILES + """, s AS (SELECT source_file, count(*) AS n FROM catalog GROUP BY ALL),
+b AS (SELECT source_file, count(*) AS n, count(*) FILTER (WHERE disposition = 'PASS') AS p FROM release GROUP BY ALL)
+SELECT f.run_date, count(*) AS files, count(*) FILTER (WHERE f.source_file IN (SELECT source_file FROM bad)) AS quarantined,
+  coalesce(sum(s.n), 0) AS sensors, coalesce(sum(b.n), 0) AS batches, coalesce(sum(b.p), 0) AS passed_batches
+FROM files f LEFT JOIN s USING (source_file) LEFT JOIN b USING (source_file) GROUP BY f.run_date"""
+
+ARCHIVE_BACKFILL_SQL = PROCESSOR_CTES + """, tags AS (
+  SELECT DISTINCT path AS source_file,
+    CASE WHEN substr(path, length('/mnt/plates/z_archive/') + 1) LIKE '%/%'
+         THEN split_part(substr(path, length('/mnt/plates/z_archive/') + 1), '/', 1) ELSE 'unknown' END AS tag
+  FROM landed_files WHERE root = 'z_archive' AND path LIKE '%\\_proc.csv' ESCAPE '\\'
+    AND lower(regexp_extract(path, '[^/]*$')) NOT LIKE '%summary%')
+SELECT r.source_file, r.batch_id, t.tag, r.perf_rate, r.unif_rate, r.disposition
+FROM release r JOIN tags t USING (source_file)"""
+
+RESULTS_WRITE_STATUS_SQL = PROCESSOR_CTES + """SELECT DISTINCT source_file, 'created' AS status FROM measurements
+WHERE source_file NOT IN (SELECT source_file FROM bad)"""
+
+HOT_BATCH_PROFILE_SQL = PROCESSOR_CTES + _FILES + """, hot AS (
+  SELECT batch_id FROM (
+    SELECT batch_id, count(DISTINCT source_file) AS nf, count(*) AS nr FROM measurements
+    WHERE batch_id IS NOT NULL GROUP BY batch_id)
+  ORDER BY nf DESC, nr DESC, batch_id LIMIT 1)
+SELECT r.source_file, b.sensors, r.perf_rate, r.unif_rate, r.disposition, f.arrival
+FROM release r JOIN hot USING (batch_id) JOIN batch_counts b USING (source_file, batch_id)
+JOIN files f USING (source_file)"""
+
+SUPERSEDED_READINGS_SQL = PROCESSOR_CTES + """, copies AS (
+  SELECT source_file, batch_id, run_name, frame, well, channel, row_ord,
+         first(value ORDER BY value DESC NULLS LAST, intensity DESC NULLS LAST) AS value
+  FROM raw GROUP BY ALL)
+SELECT source_file, batch_id, run_name, frame, well, channel, count(*) AS copies,
+  arg_max(value, row_ord) AS kept_value,
+  list(value ORDER BY row_ord)[1:count(*) - 1] AS replaced_values
+FROM copies GROUP BY source_file, batch_id, run_name, frame, well, channel HAVING count(*) > 1"""
+
+ANNOTATED_READINGS_SQL = PROCESSOR_CTES + f""", means AS (
+  SELECT source_file, batch_id, run_name, frame, channel,
+         CASE WHEN count(value) = count(*) THEN round_even(avg(value) * 10000, 0) / 10000 END AS sensor_mean
+  FROM clean WHERE mapped GROUP BY ALL),
+centres AS (
+  SELECT source_file, batch_id, run_name, frame, channel,
+         CASE WHEN count(value) = count(*) THEN round_even(avg(value) * 10000, 0) / 10000 END AS centre_mean
+  FROM clean WHERE {_CENTRE} AND (mapped OR channel IN ('51.9 LD G', '51.9 LD R')) GROUP BY ALL)
+SELECT c.source_file, c.batch_id, c.run_name, c.frame, c.well, c.channel, c.value, c.passes,
+  m.sensor_mean, z.centre_mean, v.cv, v.cv_pass
+FROM clean c
+LEFT JOIN means m USING (source_file, batch_id, run_name, frame, channel)
+LEFT JOIN centres z USING (source_file, batch_id, run_name, frame, channel)
+LEFT JOIN cv v USING (source_file, batch_id, run_name, frame, channel)"""
+
+STREAM_BATCH_DISPOSITIONS_SQL = BATCH_RELEASE_RUN_SQL
+
+STREAM_QUARANTINE_ALERTS_SQL = PROCESSOR_CTES + _FILES + """SELECT q.source_file, q.reason, f.arrival AS alerted_at
+FROM quarantine q JOIN files f USING (source_file)"""
+
+STREAM_FILE_LEDGER_SQL = PROCESSOR_CTES + _FILES + """, b AS (SELECT source_file, count(*) AS n FROM release GROUP BY ALL)
+SELECT f.source_file,
+  CASE WHEN f.source_file IN (SELECT source_file FROM bad) THEN 'quarantined' ELSE 'processed' END AS status,
+  coalesce(b.n, 0) AS batches, f.arrival AS first_arrived_at
+FROM files f LEFT JOIN b USING (source_file)"""
+
+STREAM_DAILY_PASS_COUNTS_SQL = PROCESSOR_CTES + _FILES + """, b AS (
+  SELECT source_file, count(*) AS n, count(*) FILTER (WHERE disposition = 'PASS') AS p FROM release GROUP BY ALL)
+SELECT f.run_date, coalesce(sum(b.n), 0) AS batches, coalesce(sum(b.p), 0) AS passed_batches
+FROM files f LEFT JOIN b USING (source_file) GROUP BY f.run_date"""
+
+
 REFERENCE_SQL = {
     "file_quarantine": FILE_QUARANTINE_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
@@ -571,4 +673,17 @@ REFERENCE_SQL = {
     "variance_components": VARIANCE_COMPONENTS_SQL,
     "family_pairs": FAMILY_PAIRS_SQL,
     "family_correlation": FAMILY_CORRELATION_SQL,
+    "system_pass_rates": SYSTEM_PASS_RATES_SQL,
+    "channel_failure_pareto": CHANNEL_FAILURE_PARETO_SQL,
+    "batch_retest_history": BATCH_RETEST_HISTORY_SQL,
+    "daily_qc_summary": DAILY_QC_SUMMARY_SQL,
+    "archive_backfill": ARCHIVE_BACKFILL_SQL,
+    "results_write_status": RESULTS_WRITE_STATUS_SQL,
+    "hot_batch_profile": HOT_BATCH_PROFILE_SQL,
+    "superseded_readings": SUPERSEDED_READINGS_SQL,
+    "annotated_readings": ANNOTATED_READINGS_SQL,
+    "stream_batch_dispositions": STREAM_BATCH_DISPOSITIONS_SQL,
+    "stream_quarantine_alerts": STREAM_QUARANTINE_ALERTS_SQL,
+    "stream_file_ledger": STREAM_FILE_LEDGER_SQL,
+    "stream_daily_pass_counts": STREAM_DAILY_PASS_COUNTS_SQL,
 }
