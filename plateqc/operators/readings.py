@@ -59,8 +59,14 @@ def explode_readings(rows: DataFrame) -> DataFrame:
 
 
 def partition_by_sensor(rows: DataFrame) -> DataFrame:
-    """Hash-partition rows on the sensor key; every later per-sensor step reuses it."""
-    return rows.repartition(*SENSOR_KEY)
+    """Hash-partition rows on the sensor key; every later per-sensor step reuses it.
+
+    The partition count is the session's shuffle partition count, set
+    explicitly so adaptive execution does not merge these CPU-heavy partitions
+    (dedupe, windows and sensor roll-ups all run in them).
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, *SENSOR_KEY)
 
 
 def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecSheet) -> DataFrame:

@@ -17,6 +17,8 @@ from plateqc.functions.expressions import (
     percent_rate_sql,
     round4,
     round4_sql,
+    is_centre_sql,
+    sql_list,
     strictly,
     strictly_sql,
 )
@@ -166,31 +168,36 @@ def sensor_centre_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def annotated_readings(readings: DataFrame, sheet: SpecSheet) -> DataFrame:
-    """Each reading with its sensor's channel mean, centre mean, CV and CV verdict."""
+def annotated_readings(readings: DataFrame, sheet: SpecSheet, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each reading with its sensor's channel mean, centre mean, CV and CV verdict.
+
+    All four are windows over (sensor, channel) on the sensor-partitioned
+    readings, so no join and no shuffle is needed. ``extra`` keeps further
+    reading columns (the wide export needs intensity, gating and spot type).
+    """
     limit = sheet.rollup("Sensor Uniformity CV")
-    w = Window.partitionBy(*SENSOR_KEY, "channel")
-    centre = is_centre(F.col("well"), F.col("channel"))
-    centre_ok = F.col("mapped") | F.col("channel").isin(*CENTRE_CHANNELS_ANY_ANALYTE)
-    n = F.count(F.lit(1)).over(w)
-    mean_value = F.when(F.count("value").over(w) == n, round4(F.avg("value").over(w)))
-    n_centre = F.count(F.when(centre, F.lit(1))).over(w)
-    centre_mean = F.when(
-        (n_centre > 0) & (F.count(F.when(centre, F.col("value"))).over(w) == n_centre),
-        round4(F.avg(F.when(centre, F.col("value"))).over(w)),
-    )
-    mean_i = F.avg("intensity").over(w)
-    raw_cv = F.when(mean_i == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.stddev_pop("intensity").over(w) / mean_i)
-    cv = F.when(F.count("intensity").over(w) == n, round4(raw_cv))
-    cv_row = F.col("mapped") & ~is_leak_channel(F.col("channel"))
-    return readings.select(
+    w = f"OVER (PARTITION BY {_KEY}, channel)"
+    centre = is_centre_sql("well", "channel")
+    centre_ok = f"(mapped OR channel IN ({sql_list(CENTRE_CHANNELS_ANY_ANALYTE)}))"
+    n = f"count(1) {w}"
+    mean_value = f"CASE WHEN count(value) {w} = {n} THEN {round4_sql(f'avg(value) {w}')} END"
+    n_centre = f"count(CASE WHEN {centre} THEN 1 END) {w}"
+    centre_mean = (f"CASE WHEN {n_centre} > 0 AND count(CASE WHEN {centre} THEN value END) {w} = {n_centre} "
+                   f"THEN {round4_sql(f'avg(CASE WHEN {centre} THEN value END) {w}')} END")
+    mean_i = f"avg(intensity) {w}"
+    cv = (f"CASE WHEN count(intensity) {w} = {n} THEN "
+          + round4_sql(f"CASE WHEN {mean_i} = 0 THEN 0.0D ELSE 100.0D * stddev_pop(intensity) {w} / {mean_i} END")
+          + " END")
+    cv_row = "(mapped AND channel NOT LIKE '% LD %')"
+    return readings.selectExpr(
         *SENSOR_KEY,
         "well",
         "channel",
         "value",
         "passes",
-        F.when(F.col("mapped"), mean_value).alias("sensor_mean"),
-        F.when(centre_ok & (n_centre > 0), centre_mean).alias("centre_mean"),
-        F.when(cv_row, cv).alias("cv"),
-        F.when(cv_row, strictly(cv, limit.op, limit.limit)).alias("cv_pass"),
+        f"CASE WHEN mapped THEN {mean_value} END AS sensor_mean",
+        f"CASE WHEN {centre_ok} AND {n_centre} > 0 THEN {centre_mean} END AS centre_mean",
+        f"CASE WHEN {cv_row} THEN {cv} END AS cv",
+        f"CASE WHEN {cv_row} THEN {strictly_sql(cv, limit.op, limit.limit)} END AS cv_pass",
+        *extra,
     )

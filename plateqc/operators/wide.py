@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateqc.functions.expressions import system_name, true_batch
 from plateqc.operators.readings import SENSOR_KEY, WELL_KEY
 from plateqc.operators.specs import SpecSheet
 
@@ -34,7 +33,6 @@ def _verdict(flag: F.Column) -> F.Column:
 
 
 def wide_results(
-    readings: DataFrame,
     annotated: DataFrame,
     sensors: DataFrame,
     batches: DataFrame,
@@ -43,18 +41,22 @@ def wide_results(
 ) -> DataFrame:
     """One row per judged well in the exported column layout (plus ``source_file``).
 
-    ``readings`` are the clean readings, ``annotated`` the same readings with
-    sensor means, centre means and CVs, ``sensors`` the sensor table with
-    labels and verdicts, ``batches`` the batch table and ``centre_means`` the
-    pooled batch centre means.
+    ``annotated`` are the clean readings with sensor means, centre means, CVs,
+    intensity, gating and spot type; ``sensors`` the sensor table with labels
+    and verdicts, ``batches`` the batch table and ``centre_means`` the pooled
+    batch centre means. The pivot groups by the well key only, which the
+    sensor-key partitioning of the readings already satisfies.
     """
     specs = {c.channel: c for c in sheet.channels}
-    r = readings.join(
-        annotated.select(*SENSOR_KEY, "well", "channel", "sensor_mean", "centre_mean", "cv", "cv_pass"),
-        [*SENSOR_KEY, "well", "channel"],
-    )
     cell = F.struct("value", "intensity", "passes", "gating", "sensor_mean", "centre_mean", "cv", "cv_pass")
-    per_well = r.groupBy(*WELL_KEY, "spot_type").pivot("channel", list(WIDE_CHANNELS)).agg(F.first(cell))
+    per_well = annotated.groupBy(*WELL_KEY).pivot("channel", list(WIDE_CHANNELS)).agg(
+        F.first("spot_type").alias("spot_type"), F.first(cell).alias("cell")
+    )
+    per_well = per_well.select(
+        *WELL_KEY,
+        F.coalesce(*[F.col(f"`{ch}_spot_type`") for ch in WIDE_CHANNELS]).alias("spot_type"),
+        *[F.col(f"`{ch}_cell`").alias(ch) for ch in WIDE_CHANNELS],
+    )
     sensor_cols = sensors.select(
         *SENSOR_KEY, "run_date", "sensor_print_date", "analyte", "run_num", "img_type", "sensor_num",
         "regular_rate", "regular_pass", "leak_rate", "leak_pass",
@@ -74,83 +76,88 @@ def wide_results(
         .join(centre, ["source_file", "batch_id"], "left")
     )
 
-    def gates(ch: str) -> F.Column:
+    def q(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    def gates(ch: str) -> str:
         s = specs.get(ch)
         if s is None or not s.gating:
-            return F.lit(False)
-        return F.coalesce(F.col("analyte") == F.lit(s.analyte), F.lit(False))
+            return "false"
+        return f"coalesce(analyte = {q(s.analyte)}, false)"
 
-    def c(ch: str, field: str) -> F.Column:
-        return F.col(f"`{ch}`")[field]
+    def c(ch: str, field: str) -> str:
+        return f"`{ch}`.{field}"
 
-    def well_label(ch: str) -> F.Column:
-        s = specs.get(ch)
-        return F.lit(f"{s.op} {s.limit_text}" if s else None).cast("string")
+    def verdict(flag: str) -> str:
+        return f"CASE WHEN {flag} THEN 'PASS' WHEN NOT {flag} THEN 'FAIL' END"
 
-    def family(suffix: str, expr) -> list[F.Column]:
-        return [expr(ch).alias(f"{ch} {suffix}") for ch in WIDE_CHANNELS]
+    def family(suffix: str, expr) -> list[str]:
+        return [f"{expr(ch)} AS `{ch} {suffix}`" for ch in WIDE_CHANNELS]
 
     def leak(ch: str) -> bool:
         return " LD " in ch
 
+    def well_label(ch: str) -> str:
+        s = specs.get(ch)
+        return q(f"{s.op} {s.limit_text}") if s else "CAST(NULL AS STRING)"
+
     sp, bp = sheet.rollup("Sensor Performance"), sheet.rollup("Batch Performance")
     cv, bu = sheet.rollup("Sensor Uniformity CV"), sheet.rollup("Batch Uniformity")
-    cols = [
-        "source_file",
-        "run_name", "run_date", "batch_id",
-        true_batch(F.col("batch_id")).alias("True Batch"),
-        system_name(F.col("batch_id")).alias("System"),
+    true_batch_sql = ("CASE WHEN length(batch_id) < 9 THEN batch_id ELSE concat(substring(batch_id, 1, 8), "
+                      "translate(substring(batch_id, 9, 1), 'JKLMNSTUVW', 'ABCDEABCDE')) END")
+    system_sql = ("CASE WHEN substring(batch_id, 9, 1) IN ('A', 'B', 'C', 'D', 'E') THEN 'Stonehenge' "
+                  "WHEN substring(batch_id, 9, 1) IN ('J', 'K', 'L', 'M', 'N') THEN 'Colosseum' "
+                  "WHEN substring(batch_id, 9, 1) IN ('S', 'T', 'U', 'V', 'W') THEN 'Acropolis' ELSE '' END")
+    exprs = [
+        "source_file", "run_name", "run_date", "batch_id",
+        f"{true_batch_sql} AS `True Batch`", f"{system_sql} AS `System`",
         "sensor_print_date", "batch", "analyte", "run_num", "frame", "img_type", "spot_type", "sensor_num",
-        F.col("well").alias("Well"),
+        "well AS `Well`",
         *family("Diff Perc Val", lambda ch: c(ch, "value")),
         *family("Well Performance Specification", well_label),
-        *family("Well Performance Result", lambda ch: F.when(c(ch, "gating"), _verdict(c(ch, "passes")))),
-        *family("Well Pass Rate", lambda ch: F.when(
-            gates(ch), F.col("leak_rate") if leak(ch) else F.col("regular_rate"))),
-        F.lit(sp.op).alias("Sensor Performance Logical Operator"),
-        F.lit(sp.text).alias("Sensor Performance Specification Value"),
-        *family("Sensor Performance Result", lambda ch: F.when(
-            gates(ch), _verdict(F.col("leak_pass") if leak(ch) else F.col("regular_pass")))),
-        *family("Sensor Pass Rate", lambda ch: F.when(gates(ch), F.col("perf_rate"))),
-        F.lit(bp.op).alias("Batch Performance Logical Operator"),
-        F.lit(bp.text).alias("Batch Performance Specification Value"),
-        *family("Batch Performance Result", lambda ch: F.when(gates(ch), _verdict(F.col("perf_pass")))),
+        *family("Well Performance Result", lambda ch: f"CASE WHEN {c(ch, 'gating')} THEN {verdict(c(ch, 'passes'))} END"),
+        *family("Well Pass Rate", lambda ch: f"CASE WHEN {gates(ch)} THEN {'leak_rate' if leak(ch) else 'regular_rate'} END"),
+        f"{q(sp.op)} AS `Sensor Performance Logical Operator`",
+        f"{q(sp.text)} AS `Sensor Performance Specification Value`",
+        *family("Sensor Performance Result", lambda ch: (
+            f"CASE WHEN {gates(ch)} THEN {verdict('leak_pass' if leak(ch) else 'regular_pass')} END")),
+        *family("Sensor Pass Rate", lambda ch: f"CASE WHEN {gates(ch)} THEN perf_rate END"),
+        f"{q(bp.op)} AS `Batch Performance Logical Operator`",
+        f"{q(bp.text)} AS `Batch Performance Specification Value`",
+        *family("Batch Performance Result", lambda ch: f"CASE WHEN {gates(ch)} THEN {verdict('perf_pass')} END"),
         *family("Corrected Val", lambda ch: c(ch, "intensity")),
         *family("Sensor CV", lambda ch: c(ch, "cv")),
-        F.lit(cv.op).alias("Sensor Uniformity CV Logical Operator"),
-        F.lit(cv.text).alias("Sensor Uniformity CV Specification Value"),
-        *family("Sensor Uniformity Result", lambda ch: _verdict(c(ch, "cv_pass"))),
-        *family("Batch Uniformity Pass Rate", lambda ch: F.col("unif_rate")),
-        F.lit(bu.op).alias("Batch Uniformity Logical Operator"),
-        F.lit(bu.text).alias("Batch Uniformity Specification Value"),
-        _verdict(F.col("unif_pass")).alias("Batch Uniformity Result"),
-        F.col("disposition").alias("Batch Disposition"),
-        *[c(ch, "sensor_mean").alias(f"{ch} Diff Perc Sensor Mean") for ch in GATING_ORDER],
-        *[c(ch, "centre_mean").alias(f"{ch} Diff Perc Center 4 mean") for ch in GATING_ORDER],
-        *[F.col(f"bc_{i}").alias(f"Batch Center 4 Mean {ch}") for i, ch in enumerate(GATING_ORDER)],
+        f"{q(cv.op)} AS `Sensor Uniformity CV Logical Operator`",
+        f"{q(cv.text)} AS `Sensor Uniformity CV Specification Value`",
+        *family("Sensor Uniformity Result", lambda ch: verdict(c(ch, "cv_pass"))),
+        *family("Batch Uniformity Pass Rate", lambda ch: "unif_rate"),
+        f"{q(bu.op)} AS `Batch Uniformity Logical Operator`",
+        f"{q(bu.text)} AS `Batch Uniformity Specification Value`",
+        f"{verdict('unif_pass')} AS `Batch Uniformity Result`",
+        "disposition AS `Batch Disposition`",
+        *[f"{c(ch, 'sensor_mean')} AS `{ch} Diff Perc Sensor Mean`" for ch in GATING_ORDER],
+        *[f"{c(ch, 'centre_mean')} AS `{ch} Diff Perc Center 4 mean`" for ch in GATING_ORDER],
+        *[f"bc_{i} AS `Batch Center 4 Mean {ch}`" for i, ch in enumerate(GATING_ORDER)],
     ]
-    return w.select(*cols)
+    return w.selectExpr(*exprs)
 
 
 def unpivot_results(wide: DataFrame) -> DataFrame:
     """Wide per-well rows back to long readings: value, corrected value, sensor mean and centre mean."""
     gating = set(GATING_ORDER)
 
-    def opt(name: str) -> F.Column:
-        return F.col(f"`{name}`") if name in wide.columns else F.lit(None).cast("double")
-
-    entries = F.array(*[
-        F.struct(
-            F.lit(ch).alias("channel"),
-            opt(f"{ch} Diff Perc Val").cast("double").alias("value"),
-            opt(f"{ch} Corrected Val").cast("double").alias("intensity"),
-            (opt(f"{ch} Diff Perc Sensor Mean") if ch in gating else F.lit(None)).cast("double").alias("sensor_mean"),
-            (opt(f"{ch} Diff Perc Center 4 mean") if ch in gating else F.lit(None)).cast("double").alias("centre_mean"),
-        )
+    def opt(name: str) -> str:
+        return f"CAST(`{name}` AS DOUBLE)" if name in wide.columns else "CAST(NULL AS DOUBLE)"
+
+    entries = ", ".join(
+        f"named_struct('channel', '{ch}', 'value', {opt(f'{ch} Diff Perc Val')}, "
+        f"'intensity', {opt(f'{ch} Corrected Val')}, "
+        f"'sensor_mean', {opt(f'{ch} Diff Perc Sensor Mean') if ch in gating else 'CAST(NULL AS DOUBLE)'}, "
+        f"'centre_mean', {opt(f'{ch} Diff Perc Center 4 mean') if ch in gating else 'CAST(NULL AS DOUBLE)'})"
         for ch in WIDE_CHANNELS
-    ])
+    )
     keys = [c for c in ("source_file", "batch_id", "run_name", "frame", "sensor_num", "Well") if c in wide.columns]
-    long = wide.select(*keys, F.inline(entries))
-    present = (F.col("value").isNotNull() | F.col("intensity").isNotNull() | F.col("sensor_mean").isNotNull()
-               | F.col("centre_mean").isNotNull())
-    return long.where(present)
+    long = wide.selectExpr(*[f"`{k}`" for k in keys], f"inline(array({entries}))")
+    return long.where(
+        "value IS NOT NULL OR intensity IS NOT NULL OR sensor_mean IS NOT NULL OR centre_mean IS NOT NULL"
+    )

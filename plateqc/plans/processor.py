@@ -28,10 +28,25 @@ SENSOR_CATALOG_COLUMNS = R.SENSOR_KEY + ["run_date", "sensor_print_date", "analy
 class PlateJudgement:
     """All processor tables for one measurement table and one validated spec sheet."""
 
-    def __init__(self, spark: SparkSession, measurements: DataFrame, sheet: SpecSheet | DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        measurements: DataFrame,
+        sheet: SpecSheet | DataFrame,
+        materialize: bool = False,
+    ):
+        """``materialize`` writes the judged readings and the sensor table once to the session's
+        checkpoint folder (``spark.checkpoint.dir``), for jobs that derive several outputs from
+        them; without a checkpoint folder each output recomputes them."""
         self.spark = spark
         self.measurements = measurements
         self.sheet = sheet if isinstance(sheet, SpecSheet) else load_spec_sheet(sheet)
+        self.materialize = materialize and spark.sparkContext.getCheckpointDir() is not None
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        # Eager checkpoint: computed once, stored in the shared checkpoint folder, lineage cut;
+        # the stored data keeps its sensor-key partitioning.
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # screening
     @cached_property
@@ -53,7 +68,7 @@ class PlateJudgement:
     # readings
     @cached_property
     def readings_all_files(self) -> DataFrame:
-        return R.judged_readings(self.spark, self.measurements, self.sheet)
+        return self._cut(R.judged_readings(self.spark, self.measurements, self.sheet))
 
     @cached_property
     def clean_readings(self) -> DataFrame:
@@ -69,7 +84,7 @@ class PlateJudgement:
     @cached_property
     def sensors_all_files(self) -> DataFrame:
         summary = S.sensor_summary(self.readings_all_files, self.sheet)
-        return S.with_sensor_verdicts(S.label_sensors(summary), self.sheet)
+        return self._cut(S.with_sensor_verdicts(S.label_sensors(summary), self.sheet))
 
     @cached_property
     def sensors(self) -> DataFrame:
@@ -151,10 +166,10 @@ class PlateJudgement:
     @cached_property
     def wide_results(self) -> DataFrame:
         """The per-well results table in its exported column layout."""
-        return W.wide_results(
-            self.clean_readings, self.annotated_readings, self.sensors, self.batches, self.batch_centre_means,
-            self.sheet,
+        annotated = self.judged(
+            S.annotated_readings(self.readings_all_files, self.sheet, ("intensity", "gating", "spot_type"))
         )
+        return W.wide_results(annotated, self.sensors, self.batches, self.batch_centre_means, self.sheet)
 
     # other views of the same measurements
     @cached_property

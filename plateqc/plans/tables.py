@@ -23,9 +23,12 @@ from plateqc.plans.processor import PlateJudgement
 from plateqc.sources.tables import read_table
 
 
-def judgement(spark: SparkSession, tables_dir: str) -> PlateJudgement:
+def judgement(spark: SparkSession, tables_dir: str, materialize: bool = False) -> PlateJudgement:
     return PlateJudgement(
-        spark, read_table(spark, tables_dir, "measurements"), read_table(spark, tables_dir, "channel_specs")
+        spark,
+        read_table(spark, tables_dir, "measurements"),
+        read_table(spark, tables_dir, "channel_specs"),
+        materialize,
     )
 
 
