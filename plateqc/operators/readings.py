@@ -1,24 +1,26 @@
 """From measurement rows to long, deduplicated readings.
 
 The processor's core table holds one reading per sensor, well and channel.
-Every later grouping (well, sensor, sensor x channel) contains the sensor key,
-so the analysed rows are hash-partitioned on that key once; all per-sensor
-work then runs inside those partitions without another shuffle. A sensor is
-one imaged plate, so a sensor-key partition is bounded by the plate format
-(96 wells x 9 spots plus leak spots and re-measurements), while a hot batch
-id or a large file is spread over its many sensors.
+Both readings of a spot row (green and red) belong to the same ink, so copies
+are first collapsed per (sensor, well, ink) with an aggregate that Spark
+combines map-side: a group of repeated rows, however large, leaves each map
+task as one row. The deduplicated rows are then hash-partitioned on the sensor
+key once, and every later grouping (well, sensor, sensor x channel) runs
+inside those partitions without another shuffle. After deduplication a sensor
+is one imaged plate, bounded by the plate format (96 wells x 9 spots plus leak
+spots), while a hot batch id or a large file is spread over its many sensors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateqc.functions.expressions import (
     IGNORED_SPOT_IDS,
+    LEAK_SPOT,
     channel_base,
     channel_name,
-    channel_name_sql,
     nan_to_null_sql,
     strictly_sql,
 )
@@ -46,16 +48,10 @@ SENSOR_ATTRIBUTES = ["run_date", "sensor_print_date", "analyte", "run_num", "img
 _KEY_SQL = ", ".join(SENSOR_KEY)
 
 
-def explode_readings(rows: DataFrame) -> DataFrame:
-    """Each spot row gives a green and a red reading (value = percent change, intensity)."""
-    colours = (
-        f"inline(array(named_struct('colour', 'G', 'value', {nan_to_null_sql('G_diff_perc')}, "
-        f"'intensity', {nan_to_null_sql('Gc')}), named_struct('colour', 'R', 'value', "
-        f"{nan_to_null_sql('R_diff_perc')}, 'intensity', {nan_to_null_sql('Rc')})))"
-    )
-    return rows.selectExpr(
-        *SENSOR_KEY, "Well AS well", "row_ord", "spot_type", "SpotID", *SENSOR_ATTRIBUTES, colours
-    ).selectExpr("*", f"{channel_name_sql('SpotID', 'spot_type', 'colour')} AS channel")
+def ink_of(spot_id: str = "SpotID", spot_type: str = "spot_type") -> str:
+    """SQL for the channel name without its colour: ``<ink>[ LD]``; both readings of a row share it."""
+    return (f"concat(regexp_replace({spot_id}, '[.0]+$', ''), "
+            f"CASE WHEN {spot_type} = '{LEAK_SPOT}' THEN ' LD' ELSE '' END)")
 
 
 def partition_by_sensor(rows: DataFrame) -> DataFrame:
@@ -63,12 +59,32 @@ def partition_by_sensor(rows: DataFrame) -> DataFrame:
 
     The partition count is the session's shuffle partition count, set
     explicitly so adaptive execution does not merge these CPU-heavy partitions
-    (dedupe, windows and sensor roll-ups all run in them).
+    (windows and sensor roll-ups all run in them).
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n, *SENSOR_KEY)
 
 
+def deduplicated_rows(measurements: DataFrame) -> DataFrame:
+    """One row per (sensor, well, ink): the last copy of each colour and the first row's attributes.
+
+    ``g`` and ``r`` keep the highest-row_ord value and intensity of each colour
+    (ties broken by the larger value, then intensity, nulls last); ``first`` is
+    the lowest-row_ord row's spot type and sensor attributes. The aggregate is
+    combined map-side, so repeated rows collapse before the shuffle.
+    """
+    attrs = ", ".join(SENSOR_ATTRIBUTES)
+    g = f"struct(row_ord, {nan_to_null_sql('G_diff_perc')} AS value, {nan_to_null_sql('Gc')} AS intensity)"
+    r = f"struct(row_ord, {nan_to_null_sql('R_diff_perc')} AS value, {nan_to_null_sql('Rc')} AS intensity)"
+    return (
+        analysed_rows(measurements)
+        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_of()} AS ink", f"{g} AS g", f"{r} AS r",
+                    f"struct(row_ord, spot_type, {attrs}) AS first")
+        .groupBy(*SENSOR_KEY, "well", "ink")
+        .agg(F.expr("max(g)").alias("g"), F.expr("max(r)").alias("r"), F.expr("min(first)").alias("first"))
+    )
+
+
 def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
     """Deduplicated readings of all files with their spec check, partitioned by sensor.
 
@@ -78,24 +94,17 @@ def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecShe
     here; callers drop them at the grain of their output (each file is judged
     alone, so this changes nothing for the other files).
     """
-    rows = partition_by_sensor(analysed_rows(measurements))
-    readings = explode_readings(rows)
-    # Last copy of a re-measured reading wins; the first row fixes well and sensor attributes.
-    attrs = ", ".join(SENSOR_ATTRIBUTES)
-    deduped = readings.groupBy(*READING_KEY).agg(
-        F.expr("max(struct(row_ord, value, intensity))").alias("kept"),
-        F.expr(f"min(struct(row_ord, spot_type, {attrs}))").alias("first"),
-    )
+    rows = partition_by_sensor(deduplicated_rows(measurements))
     specs = spec_frame(spark, sheet).selectExpr(
         "channel", "analyte AS spec_analyte", "gating AS spec_gating", "op", "`limit` AS spec_limit"
     )
     first = f"min(first) OVER (PARTITION BY {_KEY_SQL})"
-    out = deduped.selectExpr(
-        *READING_KEY,
+    out = rows.selectExpr(
+        *WELL_KEY,
         f"min(first) OVER (PARTITION BY {_KEY_SQL}, well).spot_type AS spot_type",
         f"struct({', '.join(f'{first}.{a} AS {a}' for a in SENSOR_ATTRIBUTES)}) AS sensor_first",
-        "kept.value AS value",
-        "kept.intensity AS intensity",
+        "inline(array(named_struct('channel', concat(ink, ' G'), 'value', g.value, 'intensity', g.intensity), "
+        "named_struct('channel', concat(ink, ' R'), 'value', r.value, 'intensity', r.intensity)))",
     ).join(specs, "channel", "left")
     mapped = "coalesce(spec_analyte = sensor_first.analyte, false)"
     gating = f"({mapped} AND coalesce(spec_gating, false))"
@@ -126,22 +135,34 @@ def drop_files(df: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def superseded_readings(measurements: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Readings measured more than once in a file: the kept value and the replaced ones."""
-    rows = partition_by_sensor(analysed_rows(measurements))
-    readings = explode_readings(rows)
-    per_copy = readings.groupBy(*READING_KEY, "row_ord").agg(
-        F.max(F.struct("value", "intensity"))["value"].alias("value")
+    """Readings measured more than once in a file: the kept value and the replaced ones.
+
+    Copies are first reduced to one row per (sensor, well, ink, row_ord),
+    combined map-side so exact duplicates never travel; only the distinct
+    copies of a reading are listed, which is what the report shows.
+    """
+    g = f"struct({nan_to_null_sql('G_diff_perc')} AS value, {nan_to_null_sql('Gc')} AS intensity)"
+    r = f"struct({nan_to_null_sql('R_diff_perc')} AS value, {nan_to_null_sql('Rc')} AS intensity)"
+    per_copy = (
+        analysed_rows(measurements)
+        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_of()} AS ink", "row_ord", f"{g} AS g", f"{r} AS r")
+        .groupBy(*SENSOR_KEY, "well", "ink", "row_ord")
+        .agg(F.expr("max(g).value").alias("g"), F.expr("max(r).value").alias("r"))
     )
-    copies = per_copy.groupBy(*READING_KEY).agg(
-        F.count("*").alias("copies"),
-        F.array_sort(F.collect_list(F.struct("row_ord", "value"))).alias("history"),
-    ).where(F.col("copies") > 1)
-    out = copies.select(
-        *READING_KEY,
-        "copies",
-        F.element_at("history", -1)["value"].alias("kept_value"),
-        F.transform(F.slice("history", 1, F.size("history") - 1), lambda s: s["value"]).alias("replaced_values"),
+    copies = (
+        per_copy.groupBy(*SENSOR_KEY, "well", "ink")
+        .agg(F.count("*").alias("copies"), F.expr("array_sort(collect_list(struct(row_ord, g, r)))").alias("history"))
+        .where(F.col("copies") > 1)
     )
+    out = copies.selectExpr(
+        *WELL_KEY,
+        "copies",
+        "inline(array("
+        "named_struct('channel', concat(ink, ' G'), 'kept_value', element_at(history, -1).g, "
+        "'replaced_values', transform(slice(history, 1, size(history) - 1), s -> s.g)), "
+        "named_struct('channel', concat(ink, ' R'), 'kept_value', element_at(history, -1).r, "
+        "'replaced_values', transform(slice(history, 1, size(history) - 1), s -> s.r))))",
+    ).select(*READING_KEY, "copies", "kept_value", "replaced_values")
     return drop_files(out, quarantined)
 
 
@@ -166,6 +187,6 @@ def channel_names(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
 
 
 __all__ = [
-    "SENSOR_KEY", "WELL_KEY", "READING_KEY", "CLEAN_COLUMNS", "analysed_rows", "explode_readings",
-    "judged_readings", "drop_files", "superseded_readings", "channel_names", "channel_base",
+    "SENSOR_KEY", "WELL_KEY", "READING_KEY", "CLEAN_COLUMNS", "analysed_rows", "ink_of",
+    "deduplicated_rows", "judged_readings", "drop_files", "superseded_readings", "channel_names", "channel_base",
 ]
