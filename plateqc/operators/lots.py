@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateqc.functions.expressions import iso_date_text, sensor_label_prefix, trimmed_or_null
+from plateqc.functions.expressions import iso_date_text, round4, sensor_label_prefix, trimmed_or_null
 
 # The six gating channels a lot is released on, with the analyte whose sensors they judge.
 LOT_CHANNELS = (
@@ -251,6 +251,43 @@ def catalog_release(lot_results: DataFrame) -> tuple[DataFrame, LotRelease]:
     return catalog, LotRelease(chosen_rows(lot_results, chosen, LOT_KEY), catalog, LOT_KEY)
 
 
+# A standard 96-well plate: rows A to H, columns 1 to 12; its outer ring is the plate edge.
+PLATE_ROWS = "ABCDEFGH"
+PLATE_COLUMNS = 12
+
+
+def well_position_failures(lot_results: DataFrame) -> DataFrame:
+    """Share of failing archived well verdicts per area, channel and plate well.
+
+    Reads each lot's chosen results file, as the lot release does, so a retested
+    lot is counted once. A well verdict is judged when its text is not blank and
+    passes only as exactly 'PASS' (the lot release's rule), so any other text
+    counts as a failure. A single well such as 'B7' gets its plate row and
+    column, and ``edge`` marks the outer ring of the plate, where printing and
+    imaging effects show first; leak-spot groups such as 'C5,C6,D5,D6' keep
+    their text without a position. One aggregate keyed by area, channel and
+    well, combined map-side, so a hot lot or well only adds partial counts.
+    """
+    _, release = catalog_release(lot_results)
+    judged = F.col("well_result").isNotNull() & (F.trim(F.col("well_result")) != "")
+    counts = release.rows.groupBy("area", "channel", F.col("Well").alias("well")).agg(
+        F.count("*").alias("readings"),
+        F.count_if(judged).alias("judged"),
+        F.count_if(judged & (F.col("well_result") != "PASS")).alias("failed"),
+    )
+    parts = F.regexp_extract(F.col("well"), r"^([A-Za-z])([0-9]{1,2})$", 1)
+    column = F.regexp_extract(F.col("well"), r"^([A-Za-z])([0-9]{1,2})$", 2)
+    on_plate = F.upper(parts).isin(*PLATE_ROWS) & column.try_cast("int").between(1, PLATE_COLUMNS)
+    plate_row = F.when(on_plate, F.upper(parts))
+    plate_col = F.when(on_plate, column.try_cast("int"))
+    edge = plate_row.isin(PLATE_ROWS[0], PLATE_ROWS[-1]) | plate_col.isin(1, PLATE_COLUMNS)
+    rate = F.when(F.col("judged") > 0, round4(F.lit(100.0) * F.col("failed") / F.col("judged")))
+    return counts.select(
+        "area", "channel", "well", plate_row.alias("plate_row"), plate_col.alias("plate_col"),
+        F.when(on_plate, edge).alias("edge"), "readings", "judged", "failed", rate.alias("fail_rate"),
+    )
+
+
 def lot_batch_disagreement(lot_results: DataFrame) -> DataFrame:
     """Lots whose stored batch disposition disagrees with the stricter lot release."""
     catalog, release = catalog_release(lot_results)

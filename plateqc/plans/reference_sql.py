@@ -375,6 +375,21 @@ FROM disp d LEFT JOIN stored s USING (area, batch_id)
 WHERE (coalesce(s.stored, []) <> ['PASS'] AND d.disposition = 'PASS')
    OR (coalesce(s.stored, []) = ['PASS'] AND d.disposition = 'FAIL')"""
 
+WELL_POSITION_FAILURES_SQL = _LOTS + """, w AS (
+  SELECT area, channel, Well AS well, count(*) AS readings,
+         count(*) FILTER (WHERE well_result IS NOT NULL AND trim(well_result) <> '') AS judged,
+         count(*) FILTER (WHERE well_result IS NOT NULL AND trim(well_result) <> '' AND well_result <> 'PASS') AS failed,
+         regexp_matches(Well, '^[A-Ha-h][0-9]{1,2}$') AND TRY_CAST(substr(Well, 2) AS INTEGER) BETWEEN 1 AND 12 AS on_plate
+  FROM rows GROUP BY area, channel, Well)
+SELECT area, channel, well,
+       CASE WHEN on_plate THEN upper(substr(well, 1, 1)) END AS plate_row,
+       CASE WHEN on_plate THEN TRY_CAST(substr(well, 2) AS INTEGER) END AS plate_col,
+       CASE WHEN on_plate THEN upper(substr(well, 1, 1)) IN ('A', 'H') OR TRY_CAST(substr(well, 2) AS INTEGER) IN (1, 12) END
+         AS edge,
+       readings, judged, failed,
+       CASE WHEN judged > 0 THEN round_even(100.0::DOUBLE * failed / judged * 10000, 0) / 10000 END AS fail_rate
+FROM w"""
+
 _REQUESTS = """WITH
 d AS (
   SELECT DISTINCT request_id, area, CAST(try_strptime(t, '%Y-%m-%d') AS DATE) AS day
@@ -658,6 +673,7 @@ REFERENCE_SQL = {
     "lot_channel_verdicts": LOT_CHANNEL_VERDICTS_SQL,
     "lot_disposition": LOT_DISPOSITION_SQL,
     "lot_ink_matrix": LOT_INK_MATRIX_SQL,
+    "well_position_failures": WELL_POSITION_FAILURES_SQL,
     "ordered_sensor_values": ORDERED_SENSOR_VALUES_SQL,
     "lot_batch_disagreement": LOT_BATCH_DISAGREEMENT_SQL,
     "selected_lot_rows": SELECTED_LOT_ROWS_SQL,

@@ -304,6 +304,10 @@ def lot_batch_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LO.lot_batch_disagreement(_lot_results(spark, tables_dir))
 
 
+def well_position_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LO.well_position_failures(_lot_results(spark, tables_dir))
+
+
 def selected_lot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LO.selected_lot_rows(read_table(spark, tables_dir, "report_requests"), _lot_results(spark, tables_dir))
 

@@ -49,3 +49,42 @@ def test_verdict_text_is_exact(spark):
     assert perf[("SO2_1", "51.9 G")] == [" PASS"]
     counts = {r["channel"]: r["passing"] for r in release.channel_counts.collect()}
     assert counts["51.9 G"] == 0
+
+
+def test_well_position_failures(spark):
+    def row(file, date, well, verdict, channel="51.9 G", sensor="SO2_1"):
+        return (file, date, "QC", "20250101D", sensor, well, channel, verdict, 100.0, "PASS", 91.6667, "PASS",
+                0.5, "PASS", 100.0, "PASS", "PASS")
+
+    new, old = ("2025-01-02-QC-1_results.csv", "2025-01-02"), ("2025-01-01-QC-1_results.csv", "2025-01-01")
+    rows = [
+        row(*new, "A1", "PASS"), row(*new, "A1", "FAIL", sensor="SO2_2"), row(*new, "A1", " PASS", sensor="SO2_3"),
+        row(*new, "D6", "PASS"), row(*new, "D6", "", sensor="SO2_2"), row(*new, "D6", None, sensor="SO2_3"),
+        row(*new, "a12", "pass"), row(*new, "Z3", "FAIL"), row(*new, "A13", "PASS"),
+        row(*new, "C5,C6,D5,D6", "FAIL", channel="51.9 LD G"),
+        # Rows of an older test of the same lot are not counted.
+        row(*old, "A1", "FAIL"), row(*old, "H5", "FAIL"),
+    ]
+    got = {r["well"]: r.asDict() for r in L.well_position_failures(spark.createDataFrame(rows, LOT_SCHEMA)).collect()}
+    assert set(got) == {"A1", "D6", "a12", "Z3", "A13", "C5,C6,D5,D6"}
+
+    def summary(w):
+        r = got[w]
+        return r["plate_row"], r["plate_col"], r["edge"], r["readings"], r["judged"], r["failed"], r["fail_rate"]
+
+    assert summary("A1") == ("A", 1, True, 3, 3, 2, 66.6667)
+    assert summary("D6") == ("D", 6, False, 3, 1, 0, 0.0)
+    assert summary("a12") == ("A", 12, True, 1, 1, 1, 100.0)
+    assert summary("Z3") == (None, None, None, 1, 1, 1, 100.0)
+    assert summary("A13") == (None, None, None, 1, 1, 0, 0.0)
+    assert summary("C5,C6,D5,D6") == (None, None, None, 1, 1, 1, 100.0)
+    assert got["C5,C6,D5,D6"]["channel"] == "51.9 LD G"
+
+
+def test_well_position_failures_without_judged_rows(spark):
+    rows = [("2025-01-02-QC-1_results.csv", "2025-01-02", "R&D", "20250101E", "NH3_1", "B2", "33.39 R", None,
+             None, None, None, None, None, None, None, None, None)]
+    (r,) = L.well_position_failures(spark.createDataFrame(rows, LOT_SCHEMA)).collect()
+    assert (r["area"], r["plate_row"], r["plate_col"], r["edge"], r["judged"], r["fail_rate"]) == (
+        "R&D", "B", 2, False, 0, None
+    )
