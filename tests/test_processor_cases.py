@@ -1,5 +1,7 @@
 """Boundary cases of the processor, checked against hand-computed verdicts."""
 
+import re
+
 import pytest
 
 from plateqc.plans.processor import PlateJudgement
@@ -119,3 +121,61 @@ def test_uniformity_and_leaks(judged):
     assert centre[(f, "20250108_20250103D_SO2_4", "51.9 LD G")]["centre_mean"] == 20.0
     wells = by_key(judged.well_verdicts, "source_file", "run_name", "well")
     assert wells[(f, "20250108_20250103D_SO2_4", "A1,A2,B1,B2")]["passes"] is False
+
+
+def _ink(spot, spot_type):
+    return re.sub(r"[.0]+$", "", spot) + (" LD" if spot_type == "leak_spot" else "")
+
+
+def _brute_readings(rows):
+    """Every reading copy by (sensor, well, channel), straight from the built rows."""
+    copies = {}
+    for r in rows:
+        key = (r[0], r[4], r[2], r[9], r[12])
+        for colour, value, intensity in (("G", r[18], r[14]), ("R", r[19], r[15])):
+            copies.setdefault(key + (f"{_ink(r[13], r[11])} {colour}",), []).append((r[1], value, intensity))
+    return copies
+
+
+def _rank(copy):
+    row_ord, value, intensity = copy
+    return row_ord, value is not None, value or 0.0, intensity is not None, intensity or 0.0
+
+
+def test_hot_group_of_copies_matches_brute_force(spark):
+    hot = Plate("/mnt/plates/qc/copies_proc.csv")
+    hot.sensor(batch_id="20250105B", run_num=1)
+    # One reading copied 2000 times at the same row_ord, then re-measured out of order.
+    for _ in range(2000):
+        hot.add(batch_id="20250105B", run_num=1, well="A1", g=25.0, r=6.0, row_ord=5000)
+    for i, g in enumerate([11.0, 3.0, 19.0, 27.0, 8.0]):
+        hot.add(batch_id="20250105B", run_num=1, well="A1", g=g, r=g / 2, row_ord=5010 - 2 * i)
+    # Two spellings of the same ink in one well are one channel.
+    hot.add(batch_id="20250105B", run_num=1, well="C3", spot="51.9", g=2.0, r=2.0, row_ord=7000)
+    # Two different rows at one row_ord: the larger value of each colour is kept.
+    hot.add(batch_id="20250105B", run_num=1, well="B1", g=12.0, r=30.0, row_ord=6000)
+    hot.add(batch_id="20250105B", run_num=1, well="B1", g=15.0, r=7.0, row_ord=6000)
+    measurements = frame(spark, hot.rows).repartition(16)
+    judged = PlateJudgement(spark, measurements, specs_df(spark))
+
+    copies = _brute_readings(hot.rows)
+    clean = by_key(judged.clean_readings, "source_file", "batch_id", "run_name", "frame", "well", "channel")
+    assert set(clean) == set(copies)
+    for key, found in copies.items():
+        _, value, intensity = max(found, key=_rank)
+        assert (clean[key]["value"], clean[key]["intensity"]) == (value, intensity), key
+    assert clean[("/mnt/plates/qc/copies_proc.csv", "20250105B", "20250108_20250105B_SO2_1", "Frame-1", "B1",
+                  "51.9 R")]["value"] == 30.0
+
+    sup = by_key(judged.superseded_readings, "source_file", "batch_id", "run_name", "frame", "well", "channel")
+    want = {}
+    for key, found in copies.items():
+        per_ord = {}
+        for c in found:
+            per_ord[c[0]] = max(per_ord.get(c[0], c), c, key=_rank)
+        if len(per_ord) > 1:
+            ords = sorted(per_ord)
+            want[key] = (len(ords), per_ord[ords[-1]][1], [per_ord[o][1] for o in ords[:-1]])
+    assert {k: (v["copies"], v["kept_value"], v["replaced_values"]) for k, v in sup.items()} == want
+    a1 = want[("/mnt/plates/qc/copies_proc.csv", "20250105B", "20250108_20250105B_SO2_1", "Frame-1", "A1", "51.9 G")]
+    assert a1 == (7, 11.0, [20.0, 25.0, 8.0, 27.0, 19.0, 3.0])
