@@ -158,9 +158,14 @@ def strictly_sql(value: str, op: str, limit: float | str) -> str:
     return f"coalesce(CASE WHEN NOT isnan({value}) THEN {test} END, false)"
 
 
-def channel_name_sql(spot_id: str, spot_type: str, colour: str) -> str:
+def ink_sql(spot_id: str, spot_type: str) -> str:
+    """Channel name without its colour, ``<ink>[ LD]``; the green and red readings of a row share it."""
     return (f"concat(regexp_replace({spot_id}, '[.0]+$', ''), "
-            f"CASE WHEN {spot_type} = '{LEAK_SPOT}' THEN ' LD' ELSE '' END, ' ', {colour})")
+            f"CASE WHEN {spot_type} = '{LEAK_SPOT}' THEN ' LD' ELSE '' END)")
+
+
+def channel_name_sql(spot_id: str, spot_type: str, colour: str) -> str:
+    return f"concat({ink_sql(spot_id, spot_type)}, ' ', {colour})"
 
 
 def nan_to_null_sql(x: str) -> str:

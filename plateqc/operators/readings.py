@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from plateqc.functions.expressions import (
     IGNORED_SPOT_IDS,
-    LEAK_SPOT,
     channel_base,
     channel_name,
+    ink_sql,
     nan_to_null_sql,
     strictly_sql,
 )
@@ -48,12 +48,6 @@ SENSOR_ATTRIBUTES = ["run_date", "sensor_print_date", "analyte", "run_num", "img
 _KEY_SQL = ", ".join(SENSOR_KEY)
 
 
-def ink_of(spot_id: str = "SpotID", spot_type: str = "spot_type") -> str:
-    """SQL for the channel name without its colour: ``<ink>[ LD]``; both readings of a row share it."""
-    return (f"concat(regexp_replace({spot_id}, '[.0]+$', ''), "
-            f"CASE WHEN {spot_type} = '{LEAK_SPOT}' THEN ' LD' ELSE '' END)")
-
-
 def partition_by_sensor(rows: DataFrame) -> DataFrame:
     """Hash-partition rows on the sensor key; every later per-sensor step reuses it.
 
@@ -78,8 +72,8 @@ def deduplicated_rows(measurements: DataFrame) -> DataFrame:
     r = f"struct(row_ord, {nan_to_null_sql('R_diff_perc')} AS value, {nan_to_null_sql('Rc')} AS intensity)"
     return (
         analysed_rows(measurements)
-        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_of()} AS ink", f"{g} AS g", f"{r} AS r",
-                    f"struct(row_ord, spot_type, {attrs}) AS first")
+        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_sql('SpotID', 'spot_type')} AS ink", f"{g} AS g",
+                    f"{r} AS r", f"struct(row_ord, spot_type, {attrs}) AS first")
         .groupBy(*SENSOR_KEY, "well", "ink")
         .agg(F.expr("max(g)").alias("g"), F.expr("max(r)").alias("r"), F.expr("min(first)").alias("first"))
     )
@@ -145,7 +139,8 @@ def superseded_readings(measurements: DataFrame, quarantined: DataFrame) -> Data
     r = f"struct({nan_to_null_sql('R_diff_perc')} AS value, {nan_to_null_sql('Rc')} AS intensity)"
     per_copy = (
         analysed_rows(measurements)
-        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_of()} AS ink", "row_ord", f"{g} AS g", f"{r} AS r")
+        .selectExpr(*SENSOR_KEY, "Well AS well", f"{ink_sql('SpotID', 'spot_type')} AS ink", "row_ord",
+                    f"{g} AS g", f"{r} AS r")
         .groupBy(*SENSOR_KEY, "well", "ink", "row_ord")
         .agg(F.expr("max(g).value").alias("g"), F.expr("max(r).value").alias("r"))
     )
@@ -187,6 +182,6 @@ def channel_names(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
 
 
 __all__ = [
-    "SENSOR_KEY", "WELL_KEY", "READING_KEY", "CLEAN_COLUMNS", "analysed_rows", "ink_of",
+    "SENSOR_KEY", "WELL_KEY", "READING_KEY", "CLEAN_COLUMNS", "analysed_rows",
     "deduplicated_rows", "judged_readings", "drop_files", "superseded_readings", "channel_names", "channel_base",
 ]
