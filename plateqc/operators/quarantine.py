@@ -47,7 +47,10 @@ def file_batch_screen(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
     """One row per (source_file, batch_id) with every screening flag and the batch letter.
 
     ``member`` marks a batch that exists for the processor: some non-calibration
-    row with a batch id and letter, whatever its image type.
+    row with a batch id and letter, whatever its image type. The rows are first
+    reduced per (file, batch id, letter) with boolean flags only, a hash
+    aggregate combined map-side; the second step runs over those few rows and
+    counts the letters that carry analysed rows (more than one is a conflict).
     """
     channels = sql_list(sheet.channel_names)
     green = channel_name_sql("SpotID", "spot_type", "'G'")
@@ -56,21 +59,24 @@ def file_batch_screen(measurements: DataFrame, sheet: SpecSheet) -> DataFrame:
     known_analyte = f"coalesce(analyte IN ({sql_list(sheet.analytes)}), false)"
     member = f"({KEPT_SPOT_SQL} AND batch_id IS NOT NULL AND batch IS NOT NULL)"
     a = f"({ANALYSED_SQL})"
-    return measurements.groupBy("source_file", "batch_id").agg(
+    per_letter = measurements.groupBy("source_file", "batch_id", "batch").agg(
         F.expr(f"max({SENTINEL_SQL})").alias("sentinel"),
         F.expr(f"max({a} AND NOT {known_analyte})").alias("unknown_analyte"),
         F.expr(f"max({a} AND NOT {known_channel})").alias("unknown_channel"),
         F.expr(f"max({a} AND run_num IS NULL)").alias("missing_run_num"),
-        F.expr(f"min(CASE WHEN {a} THEN batch END)").alias("first_letter"),
-        F.expr(f"max(CASE WHEN {a} THEN batch END)").alias("last_letter"),
+        F.expr(f"max({a})").alias("analysed"),
         F.expr(f"max({member})").alias("member"),
-        F.expr(f"max(CASE WHEN {member} THEN batch END)").alias("batch"),
+    )
+    return per_letter.groupBy("source_file", "batch_id").agg(
+        *[F.max(c).alias(c) for c in ("sentinel", "unknown_analyte", "unknown_channel", "missing_run_num")],
+        F.count_if("analysed").alias("analysed_letters"),
+        F.max("member").alias("member"),
+        F.expr("max(CASE WHEN member THEN batch END)").alias("batch"),
     )
 
 
 def _batch_reasons() -> F.Column:
-    conflict = F.coalesce(F.col("first_letter") != F.col("last_letter"), F.lit(False))
-    flags = [F.col(r) for r in REASONS[:-1]] + [conflict]
+    flags = [F.col(r) for r in REASONS[:-1]] + [F.col("analysed_letters") > 1]
     return F.array_compact(F.array(*[F.when(f, F.lit(r)) for f, r in zip(flags, REASONS)]))
 
 

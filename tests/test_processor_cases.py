@@ -179,3 +179,21 @@ def test_hot_group_of_copies_matches_brute_force(spark):
     assert {k: (v["copies"], v["kept_value"], v["replaced_values"]) for k, v in sup.items()} == want
     a1 = want[("/mnt/plates/qc/copies_proc.csv", "20250105B", "20250108_20250105B_SO2_1", "Frame-1", "A1", "51.9 G")]
     assert a1 == (7, 11.0, [20.0, 25.0, 8.0, 27.0, 19.0, 3.0])
+
+
+def test_batch_letter_conflict_counts_analysed_rows_only(spark):
+    conflict = Plate("/mnt/plates/qc/conflict_proc.csv")
+    conflict.sensor(batch_id="20250106B", run_num=1, wells=4)
+    conflict.add(batch_id="20250106B", run_num=2, well="A1", batch="C")
+    # A second letter on run images or calibration spots is not analysed and raises nothing.
+    calm = Plate("/mnt/plates/qc/calm_proc.csv")
+    calm.sensor(batch_id="20250106D", run_num=1, wells=4)
+    calm.add(batch_id="20250106D", run_num=1, well="A1", batch="E", img_type="run")
+    calm.add(batch_id="20250106D", run_num=1, well="A2", batch="F", spot="-1")
+    judged = PlateJudgement(spark, frame(spark, conflict.rows + calm.rows), specs_df(spark))
+    reasons = sorted((r["source_file"], r["reason"]) for r in judged.file_quarantine.collect())
+    assert reasons == [("/mnt/plates/qc/conflict_proc.csv", "batch_letter_conflict")]
+    batches = by_key(judged.batch_catalog, "source_file", "batch_id")
+    assert set(batches) == {("/mnt/plates/qc/calm_proc.csv", "20250106D")}
+    # The batch letter of a member batch is the largest letter among its non-calibration rows.
+    assert batches[("/mnt/plates/qc/calm_proc.csv", "20250106D")]["batch"] == "E"
