@@ -22,7 +22,7 @@ TABLES, PROJECTIONS, SLOTS = 4, 5, 4
 #: Vectors and queries in a block.
 VECTORS, QUERIES = 4096, 1024
 #: The likelihood, in each table, at which a query stops visiting buckets.
-VISITED = 0.62
+VISITED = 0.55
 #: Cosine of the neighbours that likelihoods are estimated for.
 SIMILARITY = 0.35
 

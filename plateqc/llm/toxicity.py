@@ -1,6 +1,6 @@
 """Toxicity by a small convolutional text classifier, trained in numpy.
 
-Words are hashed to rows of an embedding table. Filters over one, two and three neighbouring words look for toxic
+Words are hashed by their first letters to rows of an embedding table, so that their inflected forms share one. Filters over one, two and three neighbouring words look for toxic
 wording; the strongest answer of each filter anywhere in the text decides, so one insult in a long text counts.
 Training takes a bounded sample of labelled documents. Thresholds are calibrated on other labelled documents, all of
 them, separately for each language as recognized from the text itself.
@@ -25,6 +25,10 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ROWS, WIDTH, FILTERS, SPANS = 1 << 15, 16, 8, (1, 2, 3)
 #: Training documents of each label at most, and the longest of them in characters.
 SAMPLE, LONGEST = 2000, 50_000
+#: Letters of a word that are hashed.
+STEM = 4
+#: Share of the training documents that a stem must be in, and their least number, to get an embedding of its own.
+FAMILIAR, FAMILIAR_LEAST = 0.005, 3
 #: Scores from this one on are predicted toxic; calibration moves each language's threshold to it.
 CUTOFF = 0.7
 #: Languages with fewer calibration documents of either label share one threshold.
@@ -43,7 +47,7 @@ class _Rows(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 1 << 20:
             self.clear()
-        row = self[word] = xxhash.xxh32_intdigest(word) % (ROWS - 1)
+        row = self[word] = xxhash.xxh32_intdigest(word.decode("utf-8", "replace")[:STEM]) % (ROWS - 1)
         return row
 
 
@@ -89,10 +93,14 @@ class Classifier:
         return float(np.maximum(np.max(parts, axis=0), 0) @ self.weights + self.offset)
 
 
-def train(texts: list[str], toxic: list[int], epochs: int = 6, seed: int = 0) -> Classifier:
+def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) -> Classifier:
     """Stochastic gradient descent with steps scaled to each parameter's past gradients. Both labels weigh the same."""
     random, known = np.random.default_rng(seed), _Rows()
     encoded = [np.append(tokens(text, known)[0], [ROWS - 1] * max(SPANS)) for text in texts]
+    frequency = np.bincount(np.concatenate([np.unique(rows) for rows in encoded]), minlength=ROWS)
+    least = max(FAMILIAR_LEAST, FAMILIAR * len(encoded))
+    shared = np.where(frequency >= least, np.arange(ROWS), ROWS - 1)  # rare words stand where nothing does
+    encoded = [shared[rows] for rows in encoded]
     count = len(SPANS) * FILTERS
     model = Classifier(random.normal(0, 0.1, (ROWS, WIDTH)), random.normal(0, 0.3, (WIDTH, sum(SPANS) * FILTERS)), np.full(count, 0.1), random.normal(0, 0.3, count), 0.0)
     past = [np.full_like(x, 1e-3) for x in (model.embedding, model.filters, model.bias, model.weights)]
@@ -121,6 +129,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 6, seed: int = 0) ->
                 sums += gradient**2
                 values -= rate * gradient / np.sqrt(sums)
             model.offset -= 0.1 * rate * error
+    model.embedding = model.embedding[shared]
     return model
 
 
