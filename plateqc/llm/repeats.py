@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateqc.llm.text import stored
@@ -27,6 +27,8 @@ SAMPLE = 8
 CELL_BITS, BLOCK_BITS = 27, 20
 #: Powers of an odd number, for hashes of word runs.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Likely repeats that a task compares among themselves at once.
+HELD_WINDOWS = 4_000_000
 #: Words whose hashes are remembered in a task.
 KNOWN_WORDS = 1 << 20
 
@@ -118,30 +120,57 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """run (hash), doc_id, text_hash and start of each window that the sketch estimates to occur twice or more."""
+    """Windows that the sketch estimates to occur twice or more, by document (doc_id, text_hash).
+
+    Among the windows that a task holds at once, all but the first of a kind are known to start later than another;
+    they come as one row of a document, with their starts and no run. Of each kind only the first is left to be
+    compared with other tasks' and has its hash in run, so that even the most common window makes few rows.
+    """
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
 
+    def sort_out(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        documents = sorted({x[0] for x in found}, key=lambda d: (d[0] is not None, d))
+        rank = {document: i for i, document in enumerate(documents)}
+        runs, starts = (np.concatenate([x[i] for x in found]) for i in (1, 2))
+        owner = np.repeat([rank[x[0]] for x in found], [len(x[1]) for x in found])
+        order = np.lexsort((starts, owner, runs))
+        runs, starts, owner = runs[order], starts[order], owner[order]
+        head = np.concatenate(([True], runs[1:] != runs[:-1]))
+        first = np.flatnonzero(head)[np.cumsum(head) - 1]
+        later = (owner != owner[first]) | (starts != starts[first])
+        ids = pa.array([d[0] for d in documents], pa.int64()), pa.array([d[1] for d in documents], pa.int64())
+        opened = np.flatnonzero(head)
+        for at in range(0, len(opened), 1 << 18):
+            part = opened[at : at + (1 << 18)]
+            places = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32)), pa.array(starts[part].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(runs[part]), *(x.take(pa.array(owner[part])) for x in ids), places], names=names)
+        if later.any():
+            by_owner = np.argsort(owner[later], kind="stable")
+            owners, counts = np.unique(owner[later], return_counts=True)
+            places = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), pa.array(starts[later][by_owner].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(owners), pa.int64()), *(x.take(pa.array(owners)) for x in ids), places], names=names)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = sketch.value, _WordHashes()
+        bits, known, found, size = sketch.value, _WordHashes(), [], 0
         seen = lambda cells: (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1
         for batch in batches:
-            found = []
-            for row, text in enumerate(batch.column(2).to_pylist()):
+            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = (text or "").encode("utf-8", "replace").split()
                 if len(words) >= window:
                     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                     first, second = _cells(run_hashes(hashes, SAMPLE))
-                    often = (seen(first) & seen(second)).astype(bool)[samples(hashes, window)]
-                    if often.any():
-                        starts = np.flatnonzero(often)
-                        found.append((run_hashes(hashes, window)[starts].view(np.int64), np.full(len(starts), row), starts))
-            if found:
-                runs, rows, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-                for at in range(0, len(runs), 1 << 18):
-                    part = slice(at, at + (1 << 18))
-                    yield pa.RecordBatch.from_arrays([pa.array(runs[part]), *(batch.column(i).take(pa.array(rows[part])) for i in (0, 1)), pa.array(starts[part].astype(np.int32))], names=["run", "doc_id", "text_hash", "start"])
+                    starts = np.flatnonzero((seen(first) & seen(second)).astype(bool)[samples(hashes, window)])
+                    if len(starts):
+                        found.append(((doc_id, text_hash), run_hashes(hashes, window)[starts].view(np.int64), starts))
+                        size += len(starts)
+                if size > HELD_WINDOWS:
+                    yield from sort_out(found)
+                    found, size = [], 0
+        if found:
+            yield from sort_out(found)
 
-    return docs.select("doc_id", "text_hash", "text").mapInArrow(find, "run long, doc_id long, text_hash long, start int")
+    names = ["run", "doc_id", "text_hash", "starts"]
+    return docs.select("doc_id", "text_hash", "text").mapInArrow(find, "run long, doc_id long, text_hash long, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -154,10 +183,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(likely_repeats(rows, window))
-    place = F.struct("doc_id", "text_hash", "start")
-    firsts = found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first")
-    later = found.join(firsts, "run").where(place != F.col("first"))
-    starts = later.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.collect_set("start").alias("starts"))
+    place = F.struct("doc_id", "text_hash", "starts")
+    first = F.min(place).over(Window.partitionBy("run"))
+    later = found.where("run is not null").withColumn("first", first).where(place != F.col("first")).drop("first")
+    known = found.where("run is null").union(later)
+    starts = known.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
     joined = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")), "left").select("doc_id", "text", "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +198,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 if starts.is_valid:
                     edges = np.zeros(len(words) + 1, np.int32)
                     at = starts.values.to_numpy()
-                    edges[at] += 1
-                    edges[at + window] -= 1
+                    np.add.at(edges, at, 1)
+                    np.add.at(edges, at + window, -1)
                     gone = np.cumsum(edges[:-1]) > 0
                     left = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
                 else:
