@@ -4,8 +4,8 @@ A window is a run of words. First every task counts its windows in a count-min s
 overestimate. A second pass hands on just the windows estimated to occur twice or more and groups those exactly, so
 unique windows, nearly all of a corpus, are never shuffled and no repeated one is lost.
 
-What is counted for a window is its sample: the 8-word run in it with the smallest hash. Equal windows have equal
-samples at the same place, so a sample occurs at least as often as its window; there is one for about seven
+What is counted for a window is its sample: the 12-word run in it with the smallest hash. Equal windows have equal
+samples at the same place, so a sample occurs at least as often as its window; there is one for about five
 windows, which keeps the sketch small and sparse.
 """
 
@@ -16,12 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateqc.llm.text import stored
+from plateqc.llm.text import pack, stored, unpack
 
-SAMPLE = 8
+SAMPLE = 12
 #: The sketch has two rows of 2**CELL_BITS cells, shuffled in blocks of 2**BLOCK_BITS; the 2**(CELL_BITS - 2) bytes
 #: that tell which cells counted two or more are what is broadcast, whatever the size of the corpus.
 CELL_BITS, BLOCK_BITS = 27, 20
@@ -119,36 +119,61 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
     return bits.reshape(-1)
 
 
+def _split(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Windows (run, named, doc_id, text_hash, start) as their runs in order, the first window of each run, and all
+    that start later. Documents without a doc_id (named is false) come first; windows that stand in the same place of
+    repeated rows count once."""
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    head = np.concatenate(([True], columns[0][1:] != columns[0][:-1]))
+    first = np.flatnonzero(head)[np.cumsum(head) - 1]
+    later = np.any([c != c[first] for c in columns[1:]], axis=0)
+    return columns[0][head], [c[head] for c in columns[1:]], [c[later] for c in columns[1:]]
+
+
+def _by_document(places: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The documents of windows (named, doc_id, text_hash, start), the order that groups the windows by document, and
+    where each group begins."""
+    order = np.lexsort(places[::-1])
+    keys = [c[order] for c in places[:3]]
+    heads = np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in keys], axis=0)))) if len(order) else np.zeros(0, int)
+    return [c[heads] for c in keys], order, heads
+
+
+def _starts(places: list[np.ndarray]) -> dict[str, pa.Array]:
+    """A row of a document for the windows in it."""
+    (named, doc_id, text_hash), order, heads = _by_document(places)
+    starts = pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)).astype(np.int32)), pa.array(places[3][order].astype(np.int32)))
+    return {"doc_id": pa.array(doc_id, mask=~named), "text_hash": pa.array(text_hash), "starts": starts}
+
+
 def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """Windows that the sketch estimates to occur twice or more, by document (doc_id, text_hash).
+    """Windows that the sketch estimates to occur twice or more, sorted out within tasks.
 
     Among the windows that a task holds at once, all but the first of a kind are known to start later than another;
-    they come as one row of a document, with their starts and no run. Of each kind only the first is left to be
-    compared with other tasks' and has its hash in run, so that even the most common window makes few rows.
+    these come as rows with doc_id, text_hash and starts. Of each kind only the first is left to be compared with
+    other tasks', so even the most common window is passed on once by each. Those are packed by range of their hash,
+    the bucket; there are as many as shuffle partitions.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
+    spark = docs.sparkSession
+    sketch, buckets = spark.sparkContext.broadcast(repeated_cells(docs, window)), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sort_out(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-        documents = sorted({x[0] for x in found}, key=lambda d: (d[0] is not None, d))
-        rank = {document: i for i, document in enumerate(documents)}
-        runs, starts = (np.concatenate([x[i] for x in found]) for i in (1, 2))
-        owner = np.repeat([rank[x[0]] for x in found], [len(x[1]) for x in found])
-        order = np.lexsort((starts, owner, runs))
-        runs, starts, owner = runs[order], starts[order], owner[order]
-        head = np.concatenate(([True], runs[1:] != runs[:-1]))
-        first = np.flatnonzero(head)[np.cumsum(head) - 1]
-        later = (owner != owner[first]) | (starts != starts[first])
-        ids = pa.array([d[0] for d in documents], pa.int64()), pa.array([d[1] for d in documents], pa.int64())
-        opened = np.flatnonzero(head)
-        for at in range(0, len(opened), 1 << 18):
-            part = opened[at : at + (1 << 18)]
-            places = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32)), pa.array(starts[part].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(runs[part]), *(x.take(pa.array(owner[part])) for x in ids), places], names=names)
-        if later.any():
-            by_owner = np.argsort(owner[later], kind="stable")
-            owners, counts = np.unique(owner[later], return_counts=True)
-            places = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), pa.array(starts[later][by_owner].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(owners), pa.int64()), *(x.take(pa.array(owners)) for x in ids), places], names=names)
+        runs, first, later = _split(found)
+        if len(later[0]):
+            rows = _starts(later)
+            missing = {name: pa.nulls(len(rows["doc_id"]), schema.field(name).type) for name in ("bucket", "packed")}
+            yield pa.RecordBatch.from_arrays([(missing | rows)[name] for name in schema.names], schema=schema)
+        edges = np.searchsorted((runs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+        for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if a < b:
+                places = [c[a:b] for c in first]
+                (named, doc_id, text_hash), order, heads = _by_document(places)
+                owner = np.empty(b - a, np.uint32)
+                owner[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, b - a)))
+                columns = (runs[a:b], owner, places[3], named.astype(np.uint32), doc_id.view(np.uint64), text_hash.view(np.uint64))
+                yield pa.RecordBatch.from_pylist([{"bucket": bucket, "packed": [pack(c) for c in columns]}], schema=schema)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, known, found, size = sketch.value, _WordHashes(), [], 0
@@ -161,7 +186,8 @@ def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
                     first, second = _cells(run_hashes(hashes, SAMPLE))
                     starts = np.flatnonzero((seen(first) & seen(second)).astype(bool)[samples(hashes, window)])
                     if len(starts):
-                        found.append(((doc_id, text_hash), run_hashes(hashes, window)[starts].view(np.int64), starts))
+                        same = lambda value, kind: np.full(len(starts), value, kind)
+                        found.append((run_hashes(hashes, window)[starts], same(doc_id is not None, bool), same(doc_id or 0, np.int64), same(text_hash, np.int64), starts))
                         size += len(starts)
                 if size > HELD_WINDOWS:
                     yield from sort_out(found)
@@ -169,8 +195,18 @@ def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
         if found:
             yield from sort_out(found)
 
-    names = ["run", "doc_id", "text_hash", "starts"]
-    return docs.select("doc_id", "text_hash", "text").mapInArrow(find, "run long, doc_id long, text_hash long, starts array<int>")
+    schema = pa.schema([("bucket", pa.int32()), ("packed", pa.list_(pa.binary())), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("starts", pa.list_(pa.int32()))])
+    return docs.select("doc_id", "text_hash", "text").mapInArrow(find, "bucket int, packed array<binary>, doc_id long, text_hash long, starts array<int>")
+
+
+def _compare(rows: pa.Table) -> pa.Table:
+    """The windows of one bucket that start later than an equal one of any task."""
+    found = []
+    for packed in rows["packed"].to_pylist():
+        runs, owner, starts, named, doc_id, text_hash = map(unpack, packed)
+        signed = lambda c: c.astype(np.uint64).view(np.int64)[owner]
+        found.append((runs.astype(np.uint64), named.astype(bool)[owner], signed(doc_id), signed(text_hash), starts.astype(np.int64)))
+    return pa.table(_starts(_split(found)[2]))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -183,10 +219,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(likely_repeats(rows, window))
-    place = F.struct("doc_id", "text_hash", "starts")
-    first = F.min(place).over(Window.partitionBy("run"))
-    later = found.where("run is not null").withColumn("first", first).where(place != F.col("first")).drop("first")
-    known = found.where("run is null").union(later)
+    later = found.where("bucket is not null").select("bucket", "packed").groupBy("bucket").applyInArrow(_compare, "doc_id long, text_hash long, starts array<int>")
+    known = found.where("bucket is null").select("doc_id", "text_hash", "starts").union(later)
     starts = known.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
     joined = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")), "left").select("doc_id", "text", "starts")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,16 @@ def word_list(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value), with value computed once for each row although body names it several times."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes; those of equal weight stand together."""
+    kind = values.astype(np.uint32 if values.itemsize == 4 or not len(values) or values.max() < 1 << 32 else np.uint64)
+    return kind.itemsize.to_bytes(1, "big") + len(kind).to_bytes(8, "big") + pa.compress(np.ascontiguousarray(kind.view(np.uint8).reshape(-1, kind.itemsize).T), "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers of pack(), unsigned."""
+    size, count = data[0], int.from_bytes(data[1:9], "big")
+    planes = np.frombuffer(pa.decompress(data[9:], size * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(f"u{size}").reshape(-1)
