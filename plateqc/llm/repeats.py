@@ -200,13 +200,14 @@ def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _compare(rows: pa.Table) -> pa.Table:
-    """The windows of one bucket that start later than an equal one of any task."""
+    """The windows of one bucket that start later than an equal one of any task, a row for each."""
     found = []
     for packed in rows["packed"].to_pylist():
         runs, owner, starts, named, doc_id, text_hash = map(unpack, packed)
         signed = lambda c: c.astype(np.uint64).view(np.int64)[owner]
         found.append((runs.astype(np.uint64), named.astype(bool)[owner], signed(doc_id), signed(text_hash), starts.astype(np.int64)))
-    return pa.table(_starts(_split(found)[2]))
+    named, doc_id, text_hash, start = _split(found)[2]
+    return pa.table({"doc_id": pa.array(doc_id, mask=~named), "text_hash": text_hash, "start": start.astype(np.int32)})
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -219,8 +220,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(likely_repeats(rows, window))
-    later = found.where("bucket is not null").select("bucket", "packed").groupBy("bucket").applyInArrow(_compare, "doc_id long, text_hash long, starts array<int>")
-    known = found.where("bucket is null").select("doc_id", "text_hash", "starts").union(later)
+    later = found.where("bucket is not null").select("bucket", "packed").groupBy("bucket").applyInArrow(_compare, "doc_id long, text_hash long, start int")
+    known = found.where("bucket is null").select("doc_id", "text_hash", "starts").union(later.select("doc_id", "text_hash", F.array("start")))
     starts = known.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
     joined = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")), "left").select("doc_id", "text", "starts")
 
