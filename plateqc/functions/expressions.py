@@ -121,7 +121,7 @@ def sensor_label_prefix(sensor_num: Column) -> Column:
 
 def trimmed_or_null(text: Column) -> Column:
     """Operator names: surrounding white space removed, null when nothing is left."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(F.length(t) > 0, t)
 
 

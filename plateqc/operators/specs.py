@@ -7,6 +7,7 @@ as a broadcast DataFrame and as literal roll-up limits.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +92,8 @@ _SPEC_SCHEMA = T.StructType(
 def _parse_percent(text: str | None) -> float | None:
     if text is None:
         return None
-    t = text.strip()
-    if t.endswith("%"):
-        t = t[:-1]
-    try:
-        return float(t)
-    except ValueError:
-        return None
+    number = re.fullmatch(r"\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*%?\s*", text)
+    return float(number[1]) if number else None
 
 
 def load_spec_sheet(channel_specs: DataFrame) -> SpecSheet:

@@ -16,11 +16,13 @@ PARQUET_EXTENSIONS = (".parquet", ".pq")
 CSV_EXTENSIONS = (".csv",)
 
 
-def read_results(spark: SparkSession, paths: list[str], columns: dict[str, str]) -> DataFrame:
+def read_results(spark: SparkSession, paths: list[str], columns: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Results rows with the requested ``columns`` (name -> type), plus ``results_file`` (the file name).
 
     Parquet inputs are read with schema merging and pruned to the requested
     columns; CSV inputs are bound by header name. Missing columns are null.
+    The second DataFrame lists CSV files left out, as ``(source_file, reason)``,
+    because a value does not cast.
     """
     parquet = [p for p in paths if p.lower().endswith(PARQUET_EXTENSIONS)]
     csv = [p for p in paths if p.lower().endswith(CSV_EXTENSIONS)]
@@ -28,6 +30,7 @@ def read_results(spark: SparkSession, paths: list[str], columns: dict[str, str])
     if rejected:
         raise ValueError(f"unsupported results file type: {rejected[0]}")
     frames = []
+    rejects = spark.createDataFrame([], "source_file string, reason string")
     if parquet:
         df = spark.read.option("mergeSchema", True).parquet(*parquet)
         frames.append(df.select(
@@ -35,11 +38,13 @@ def read_results(spark: SparkSession, paths: list[str], columns: dict[str, str])
             *[(F.col(f"`{n}`") if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in columns.items()],
         ))
     if csv:
-        rows, _ = read_headed_csv(spark, csv, columns, "*.csv", recursive=False, min_header_names=2)
+        rows, rejects = read_headed_csv(
+            spark, csv, columns, "*.csv", recursive=False, min_header_names=2, missing_as_null=True
+        )
         frames.append(rows.select(F.substring_index("source_file", "/", -1).alias("results_file"), *columns))
     if not frames:
         raise ValueError("no results files given")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return out, rejects

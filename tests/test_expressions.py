@@ -39,3 +39,17 @@ def test_strict_comparison_fails_equality_and_nan(spark):
     df = spark.createDataFrame([(10.0,), (10.5,), (float("nan"),), (None,)], "v double")
     got = [r[0] for r in df.select(E.strictly(F.col("v"), ">", 10.0)).collect()]
     assert got == [False, True, False, False]
+
+
+def test_operator_names_lose_all_white_space_around(spark):
+    from plateqc.functions.expressions import trimmed_or_null
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("\t Ada L \n",), (" \n\t",), (None,)], "name string").select(trimmed_or_null(F.col("name")))
+    assert [r[0] for r in rows.collect()] == ["Ada L", None, None]
+
+
+def test_only_decimal_percents_are_limits():
+    from plateqc.operators.specs import _parse_percent
+
+    assert [_parse_percent(x) for x in ("-7.50%", "10%", " .5 ", "nan%", "1_0%", "inf", "%", None)] == [-7.5, 10.0, 0.5, None, None, None, None, None]

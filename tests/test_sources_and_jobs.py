@@ -9,7 +9,7 @@ from plateqc.operators import lots as L
 from plateqc.operators.wide import unpivot_results
 from plateqc.plans.jobs import run_lot_reports, run_processor, write_variance_summary
 from plateqc.plans.processor import PlateJudgement
-from plateqc.sources.measurement_files import MEASUREMENT_COLUMNS, measurement_globs, read_measurement_files
+from plateqc.sources.measurement_files import MEASUREMENT_COLUMNS, measurement_folders, read_measurement_files
 from plates import Plate, frame, specs_df
 from test_lot_cases import LOT_SCHEMA, lot_rows
 from test_variance_examples import STUDY_SCHEMA, rows_for
@@ -42,7 +42,7 @@ def test_csv_files_are_read_by_header_name(spark, scratch):
     # A file without the SpotID column is rejected, and a note is not a measurement file.
     write_csv(f"{scratch}/lineA/2025-01/c_proc.csv", [c for c in COLUMNS if c != "SpotID"], rows)
     write_csv(f"{scratch}/lineA/2025-01/notes.csv", COLUMNS, rows)
-    m, rejects = read_measurement_files(spark, measurement_globs([scratch, f"{scratch}/missing"]))
+    m, rejects = read_measurement_files(spark, measurement_folders(spark, [scratch, f"{scratch}/missing"]))
     got = m.groupBy(F.substring_index("source_file", "/", -1).alias("f")).agg(
         F.count("*").alias("n"), F.sum("G_diff_perc").alias("g"), F.max("run_num").alias("run"),
         F.count_if(F.col("Well") == "A1").alias("a1"),
@@ -161,7 +161,7 @@ def test_results_read_by_name_and_bad_types_rejected(spark, scratch):
     pq = [os.path.join(f"{scratch}/p", f) for f in os.listdir(f"{scratch}/p") if f.endswith(".parquet")]
     csvs = [os.path.join(f"{scratch}/r", f) for f in sorted(os.listdir(f"{scratch}/r"))]
     got = sorted((r["results_file"][:10], r["batch_id"], r["sensor_num"], r["well_pass_rate"])
-                 for r in read_results(spark, csvs + pq, cols).collect())
+                 for r in read_results(spark, csvs + pq, cols)[0].collect())
     assert got[:2] == [("2025-01-02", "L1", "SO2_1", 95.5), ("2025-01-03", "L2", "NH3_1", 80.0)]
     assert got[2][1:] == ("L3", "SO2_2", 1.0)
     with pytest.raises(ValueError):
@@ -189,3 +189,34 @@ def test_archive_backfill_writes_under_tags(spark, scratch):
     assert sorted(p for p in os.listdir(out) if p.startswith("tag=")) == ["tag=2025-01", "tag=unknown"]
     again = run_archive_backfill(spark, frame(spark, a.rows + top.rows), specs_df(spark), landed, out)
     assert {r["status"] for r in again.status.collect()} == {"exists_kept"}
+
+
+def test_wide_results_with_missing_columns_and_bad_values(spark, scratch):
+    from pathlib import Path
+
+    from plateqc.sources.results_files import read_results
+
+    filler = [f"extra {i}" for i in range(150)]
+    files = {"wide": [["Batch", *filler, "Rate"], ["20250101A", *["x"] * 150, "97.5"]], "short": [["Batch", "Well"], ["20250102B", "A1"]], "bad": [["Batch", "Rate"], ["20250103C", "many"]]}
+    for name, lines in files.items():
+        Path(scratch, f"{name}.csv").write_text("\n".join(",".join(line) for line in lines) + "\n")
+    rows, rejects = read_results(spark, [f"{scratch}/{name}.csv" for name in files], {"Batch": "string", "Rate": "double", "Well": "string"})
+    assert {(r.results_file, r.Batch, r.Rate, r.Well) for r in rows.collect()} == {("wide.csv", "20250101A", 97.5, None), ("short.csv", "20250102B", None, "A1")}
+    assert [(r.source_file.rsplit("/")[-1], r.reason) for r in rejects.collect()] == [("bad.csv", "bad_value:Rate")]
+
+
+def test_hidden_folders_are_found_at_any_depth(spark, scratch):
+    from pathlib import Path
+
+    for folder in ("a/_Results", "_old", "a/b/c/d/e/f/g/h/_results", "plain"):
+        Path(scratch, folder).mkdir(parents=True)
+    found = {f.split(scratch)[-1] for f in measurement_folders(spark, [scratch, f"{scratch}/none"])}
+    assert found == {"", "/a/_Results", "/_old", "/a/b/c/d/e/f/g/h/_results"}
+
+
+def test_read_file_with_another_name_is_listed(spark):
+    from plateqc.operators.landing import file_inventory_reconcile
+
+    landed = spark.createDataFrame([("/m/QC/odd.csv", 1), ("/m/QC/notes.txt", None), ("/m/QC/x_proc.csv", 5)], "path string, data_rows long")
+    read = spark.createDataFrame([("/m/QC/odd.csv",)], "source_file string")
+    assert {(r.path, r.status) for r in file_inventory_reconcile(landed, read).collect()} == {("/m/QC/odd.csv", "ok"), ("/m/QC/x_proc.csv", "empty")}

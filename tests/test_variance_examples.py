@@ -36,20 +36,15 @@ def test_components_with_real_variance(spark):
     assert corr["33.39 R"]["n_pairs"] == 0 and corr["33.39 R"]["rho"] is None
 
 
-def test_small_study_clamps_and_has_no_correlation(spark):
-    rows = []
-    for batch, system in (("B1", "Stonehenge"), ("B1", "Acropolis"), ("B2", "Stonehenge"), ("B2", "Colosseum")):
-        for sensor in range(1, 7):
-            for well in ("D6", "D7", "E6", "E7"):
-                rows.append((batch, sensor, well, system, "51.9 G", "SO2",
-                             10.0 + sensor + (0.0 if system == "Stonehenge" else 0.1)))
-    study = VarianceStudy(spark.createDataFrame(rows, STUDY_SCHEMA))
-    summary = {r["ink_channel"]: r for r in study.summary("2025-01-01T00:00:00Z").collect()}
-    g = summary["51.9 G"]
-    assert g["mu_L"] == pytest.approx(13.5) and g["mu_P"] == pytest.approx(13.6)
-    assert g["sigma_sensor_L"] == 0.0
-    assert g["sigma_lot_true_L"] == pytest.approx(math.sqrt(3.5))
-    assert g["sigma_L_prod_true"] == 0.0
-    assert g["n_batches_paired"] == 2 and g["rho_LP"] is None
-    assert summary["33.39 G"]["n_batches_legacy"] == 0 and summary["33.39 G"]["mu_L"] is None
-    assert len(summary) == 6
+def test_one_batch_with_missing_wells(spark):
+    """Sensor 3 has two centre wells at 4 and 8, sensor 5 three at 6, and sensor 7 one at 6 (no spread of its own).
+
+    All sensor means are 6, so nothing is left for the lot once the spread within sensors is taken off.
+    """
+    wells = [(3, "D6", 4.0), (3, "E7", 8.0), (5, "D6", 6.0), (5, "D7", 6.0), (5, "E6", 6.0), (7, "E6", 6.0)]
+    rows = [("20240311B", sensor, well, "Stonehenge", "33.39 R", "NH3", value) for sensor, well, value in wells]
+    summary = {r["ink_channel"]: r for r in VarianceStudy(spark.createDataFrame(rows, STUDY_SCHEMA)).summary("2025-01-01T00:00:00Z").collect()}
+    row = summary["33.39 R"]
+    assert row["mu_L"] == pytest.approx(6.0) and row["sigma_sensor_L"] == pytest.approx(math.sqrt(8) / 2)
+    assert row["sigma_lot_true_L"] == 0.0 and row["n_batches_legacy"] == 1
+    assert row["n_batches_paired"] == 0 and row["rho_LP"] is None and row["mu_P"] is None
