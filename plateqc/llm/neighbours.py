@@ -2,8 +2,9 @@
 
 Each table hashes a vector by the slots that a few Gaussian projections fall in. A query visits its own bucket and
 perturbed ones, in the order in which they are likely to hold a neighbour, until that likelihood adds up to a set
-share. Buckets are stored in blocks of vectors and visited by blocks of queries, so that a bucket of any size is
-split over tasks, and only a query's best candidates of each block pair are passed on for the exact ranking.
+share. Vectors and queries are dealt into blocks of bounded size by their ids, so a bucket of any size is spread over
+blocks. Each block of queries meets each block of vectors once; there a query looks only at vectors in a bucket that
+it visits, of any table, and passes on its best few.
 """
 
 from __future__ import annotations
@@ -76,48 +77,36 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, vector_id: st
     length = F.sqrt(F.aggregate(x, F.lit(0.0), lambda total, v: total + v * v))
     rows = vectors.select(F.col(vector_id).cast("long").alias("vec_id"), x.alias("x"), is_query.alias("is_query"), length.alias("length")).where(F.col("vec_id").isNotNull() & finite & (length > 0))
     rows = rows.dropDuplicates(["vec_id", "x"])
-    longest = rows.agg(F.max("length")).first()[0] or 1.0
+    longest, all_rows, all_queries = rows.agg(F.max("length"), F.count("*"), F.count_if("is_query")).first()
+    groups, query_groups = max(1, -(-all_rows // VECTORS)), max(1, -(-all_queries // QUERIES))
 
-    def hashed(batches: Iterator[pa.RecordBatch], asked: bool) -> Iterator[pa.RecordBatch]:
-        """Blocks of vectors, or of queries, by table and bucket."""
-        held: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
-        size = QUERIES if asked else VECTORS
+    def block(part: pa.Table) -> pa.Table:
+        ids, data = part["vec_id"].to_numpy(), np.array(part["x"].to_pylist())
+        return pa.table({"part": part["part"][:1], "ids": [ids.astype(np.int64).tobytes()], "data": [data.tobytes()]})
 
-        def block(key: tuple[int, int]) -> pa.RecordBatch:
-            ids, data = zip(*held.pop(key), strict=True)
-            return pa.RecordBatch.from_pydict({"bucket": [key[0] * len(_BUCKETS) + key[1]], "ids": [np.array(ids).tobytes()], "data": [np.array(data).tobytes()]})
+    def blocks(of: DataFrame, count: int) -> DataFrame:
+        dealt = of.select(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("part"), "vec_id", "x")
+        return dealt.groupBy("part").applyInArrow(block, "part long, ids binary, data binary")
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                ids, data = part.column(0).to_pylist(), np.array(part.column(1).to_pylist())
-                unit = data / np.linalg.norm(data, axis=1, keepdims=True) if asked else data / longest
-                rest = np.zeros(len(unit)) if asked else np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))
-                unit = np.column_stack([unit, rest])
-                visits = probes(unit) if asked else buckets(unit)[:, :, None]
-                for table, of_rows in enumerate(visits):
-                    for row, places in enumerate(of_rows):
-                        for place in places.tolist():
-                            mine = held.setdefault((table, place), [])
-                            mine.append((ids[row], data[row]))
-                            if len(mine) == size:
-                                yield block((table, place))
-        for key in list(held):
-            yield block(key)
-
-    schema = "bucket long, ids binary, data binary"
-    index = rows.select("vec_id", "x").mapInArrow(lambda b: hashed(b, False), schema)
-    asked = rows.where("is_query").select("vec_id", "x").mapInArrow(lambda b: hashed(b, True), schema)
-    pairs = asked.select("bucket", F.col("ids").alias("query_ids"), F.col("data").alias("queries")).join(index, "bucket")
+    asked = blocks(rows.where("is_query"), query_groups).select(F.col("ids").alias("query_ids"), F.col("data").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part"))
+    pairs = asked.join(blocks(rows, groups), "part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
                 queries, data = (np.frombuffer(row[c]).reshape(len(i), -1) for c, i in (("queries", query_ids), ("data", ids)))
-                scores = queries @ data.T
-                scores[query_ids[:, None] == ids] = -np.inf
-                found: list[tuple] = []
+                unit = data / longest
+                lengths = np.column_stack([unit, np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))])
+                directions = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
+                candidate = np.zeros((len(queries), len(ids)), bool)
+                for of_vectors, visits in zip(buckets(lengths), probes(directions), strict=True):
+                    visited = np.zeros((len(queries), len(_BUCKETS)), bool)
+                    for line, places in zip(visited, visits, strict=True):
+                        line[places] = True
+                    candidate |= visited[:, of_vectors]
+                scores = np.where(candidate & (query_ids[:, None] != ids), queries @ data.T, -np.inf)
+                found = []
                 for query_id, query, line in zip(query_ids.tolist(), queries, scores, strict=True):
                     least = np.partition(line, -count)[-count] if len(line) > count else -np.inf
                     near = np.flatnonzero((line >= least - 1e-9) & (line > -np.inf))
