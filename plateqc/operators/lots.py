@@ -2,8 +2,8 @@
 
 A lot is judged on the rows of one results file. ``LotRelease`` takes those
 rows (``lot_rows``) with any lot key, so the same judgement serves the lot
-catalog (key: area and lot, latest file) and operator requests (key: request
-and lot, latest selected file). Well rows are first collapsed to one row per
+catalog (key: area and lot, latest file) and operator requests (key: area, lot
+and file, judged once however many requests name it). Well rows are first collapsed to one row per
 sensor and channel, so every later shuffle carries per-sensor rows only.
 """
 
@@ -54,22 +54,38 @@ def lot_catalog(lot_results: DataFrame) -> DataFrame:
     )
 
 
-def chosen_rows(lot_results: DataFrame, chosen: DataFrame, key: list[str]) -> DataFrame:
+def chosen_rows(lot_results: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of the lot results that belong to each lot's chosen file.
 
-    ``chosen`` has the lot key, ``batch_id``, ``area`` and ``results_file``; it
+    ``chosen`` has ``area``, ``batch_id`` and ``results_file``; it
     holds one row per lot, far fewer than the well rows it selects.
     """
-    pick = chosen.select(*key, *[c for c in ("area", "batch_id") if c not in key], "results_file")
-    return lot_results.join(pick, ["area", "batch_id", "results_file"])
+    return lot_results.join(chosen.select(*LOT_FILE_KEY), LOT_FILE_KEY)
+
+
+def _sensor_passes(channel: F.Column) -> F.Column:
+    """Whether a sensor passes a lot channel: one performance verdict, PASS, and, but for leak detectors,
+    one uniformity verdict, PASS. A missing or conflicting verdict fails."""
+    check = F.try_element_at("checks", channel)
+
+    def only_pass(verdicts: F.Column) -> F.Column:
+        return F.coalesce((F.size(verdicts) == 1) & (verdicts[0] == "PASS"), F.lit(False))
+
+    return only_pass(check["performance"]) & (is_ld_channel(channel) | only_pass(check["uniformity"]))
+
+
+def _only_value(column: str) -> F.Column:
+    """The value that all rows of a group with one agree on, else null."""
+    return F.when(F.min(column) == F.max(column), F.max(column))
 
 
 class LotRelease:
-    """Lot judgements for well rows restricted to each lot's chosen file."""
+    """Lot judgements for well rows restricted to each lot's chosen file.
+
+    Well rows become one row per sensor, and those one row per lot, so all verdicts take a single pass."""
 
-    def __init__(self, lot_rows: DataFrame, lots: DataFrame, key: list[str]):
+    def __init__(self, lot_rows: DataFrame, key: list[str]):
         self.rows = lot_rows
-        self.lots = lots.select(*key).distinct() if lots is not None else lot_rows.select(*key).distinct()
         self.key = key
 
     @cached_property
@@ -98,41 +114,54 @@ class LotRelease:
     def sensor_counts(self) -> DataFrame:
         return self.sensors.groupBy(*self.key, "prefix").agg(F.count("*").alias("sensors"))
 
+    @cached_property
+    def sensor_checks(self) -> DataFrame:
+        """One row per sensor of a lot: its label prefix and its verdict lists by lot channel."""
+        checks = F.when(
+            F.col("channel").isin(*[c for c, _ in LOT_CHANNELS]),
+            F.struct("channel", F.struct("performance", "uniformity")),
+        )
+        return self.sensor_rows.groupBy(*self.key, "sensor_num").agg(
+            F.map_from_entries(F.collect_list(checks)).alias("checks")
+        ).withColumn("prefix", sensor_label_prefix(F.col("sensor_num")))
+
     @cached_property
     def sensor_channel_verdicts(self) -> DataFrame:
         """Each sensor of a lot against each lot channel of its analyte, with its verdicts."""
-        grid = self.sensors.select(*self.key, "sensor_num", "prefix", F.inline(lot_channel_grid())).where(
-            F.col("prefix") == F.col("analyte")
-        )
-        joined = grid.join(self.sensor_rows, [*self.key, "sensor_num", "channel"], "left")
-        single_pass = F.coalesce((F.size("performance") == 1) & (F.col("performance")[0] == "PASS"), F.lit(False))
-        single_unif = F.coalesce((F.size("uniformity") == 1) & (F.col("uniformity")[0] == "PASS"), F.lit(False))
-        ok = single_pass & (is_ld_channel(F.col("channel")) | single_unif)
-        shown = F.when(F.coalesce(F.size("performance"), F.lit(0)) == 1, F.col("performance")[0]).otherwise(F.lit("N/A"))
-        return joined.select(
-            *self.key, "sensor_num", "channel", ok.alias("ok"), shown.alias("performance_shown")
+        grid = self.sensor_checks.select("*", F.inline(lot_channel_grid())).where(F.col("prefix") == F.col("analyte"))
+        performance = F.try_element_at("checks", F.col("channel"))["performance"]
+        shown = F.when(F.coalesce(F.size(performance), F.lit(0)) == 1, performance[0]).otherwise(F.lit("N/A"))
+        return grid.select(
+            *self.key, "sensor_num", "channel", _sensor_passes(F.col("channel")).alias("ok"),
+            shown.alias("performance_shown"),
         )
 
     @cached_property
     def channel_counts(self) -> DataFrame:
         """Exactly six rows per lot: sensors of the channel's analyte, passing and failing."""
-        counts = self.sensor_channel_verdicts.groupBy(*self.key, "channel").agg(
-            F.count("*").alias("sensors"), F.count_if("ok").alias("passing")
-        )
-        grid = self.lots.select(*self.key, F.inline(lot_channel_grid())).drop("analyte")
-        out = grid.join(counts, [*self.key, "channel"], "left")
-        sensors = F.coalesce(F.col("sensors"), F.lit(0)).cast("long")
-        passing = F.coalesce(F.col("passing"), F.lit(0)).cast("long")
-        return out.select(
-            *self.key, "channel", sensors.alias("sensors"), passing.alias("passing"), (sensors - passing).alias("failing")
-        )
+        totals, lines = [], []
+        for i, (channel, analyte) in enumerate(LOT_CHANNELS):
+            judged = F.col("prefix") == analyte
+            totals += [
+                F.count_if(judged).alias(f"sensors_{i}"),
+                F.count_if(judged & _sensor_passes(F.lit(channel))).alias(f"passing_{i}"),
+            ]
+            sensors, passing = F.col(f"sensors_{i}"), F.col(f"passing_{i}")
+            lines.append(F.struct(
+                F.lit(channel).alias("channel"), sensors.alias("sensors"), passing.alias("passing"),
+                (sensors - passing).alias("failing"),
+            ))
+        return self.sensor_checks.groupBy(*self.key).agg(*totals).select(*self.key, F.inline(F.array(*lines)))
 
     @cached_property
-    def channel_verdicts(self) -> DataFrame:
+    def channel_results(self) -> DataFrame:
+        """The channel counts with each channel's verdict."""
         ok = (F.col("sensors") > 0) & (F.col("passing") == F.col("sensors"))
-        return self.channel_counts.select(
-            *self.key, "channel", F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result")
-        )
+        return self.channel_counts.withColumn("result", F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL")))
+
+    @cached_property
+    def channel_verdicts(self) -> DataFrame:
+        return self.channel_results.select(*self.key, "channel", "result")
 
     @cached_property
     def disposition(self) -> DataFrame:
@@ -176,19 +205,20 @@ class LotRelease:
         One analyte row (well spec, the rest ``N/A``), a ``Performance`` row and,
         except for leak-detector channels, a ``Uniformity`` row. Per-sensor values
         and verdicts are joined with newlines in label order; the batch columns
-        come from the last sensor in that order. ``labels`` holds the printed
+        come from the last sensor in that order. Where a sensor's rows conflict, the value
+        is ``N/A``. ``labels`` holds the printed
         spec labels per channel (see ``spec_labels``).
         """
         na = F.lit("N/A")
         per_sensor = self.rows.groupBy(*self.key, "channel", "sensor_num").agg(
-            F.first("well_pass_rate", ignorenulls=True).alias("pass_rate"),
-            F.first("sensor_performance_result", ignorenulls=True).alias("performance"),
-            F.first("sensor_cv", ignorenulls=True).alias("cv"),
-            F.first("sensor_uniformity_result", ignorenulls=True).alias("uniformity"),
-            F.first("sensor_pass_rate", ignorenulls=True).alias("batch_rate"),
-            F.first("batch_performance_result", ignorenulls=True).alias("batch_performance"),
-            F.first("batch_uniformity_pass_rate", ignorenulls=True).alias("batch_unif_rate"),
-            F.first("batch_uniformity_result", ignorenulls=True).alias("batch_uniformity"),
+            _only_value("well_pass_rate").alias("pass_rate"),
+            _only_value("sensor_performance_result").alias("performance"),
+            _only_value("sensor_cv").alias("cv"),
+            _only_value("sensor_uniformity_result").alias("uniformity"),
+            _only_value("sensor_pass_rate").alias("batch_rate"),
+            _only_value("batch_performance_result").alias("batch_performance"),
+            _only_value("batch_uniformity_pass_rate").alias("batch_unif_rate"),
+            _only_value("batch_uniformity_result").alias("batch_uniformity"),
         ).withColumn("prefix", sensor_label_prefix(F.col("sensor_num")))
         grid = F.array(*[F.struct(F.lit(c).alias("ch"), F.lit(a).alias("an")) for c, a in LOT_CHANNELS])
         per_sensor = per_sensor.select("*", F.inline(grid)).where(
@@ -248,7 +278,7 @@ def catalog_release(lot_results: DataFrame) -> tuple[DataFrame, LotRelease]:
     """Lot catalog and the judgement of each lot on its latest results file."""
     catalog = lot_catalog(lot_results)
     chosen = catalog.select(*LOT_KEY, F.col("chosen_file").alias("results_file"))
-    return catalog, LotRelease(chosen_rows(lot_results, chosen, LOT_KEY), catalog, LOT_KEY)
+    return catalog, LotRelease(chosen_rows(lot_results, chosen), LOT_KEY)
 
 
 # A standard 96-well plate: rows A to H, columns 1 to 12; its outer ring is the plate edge.
@@ -305,16 +335,7 @@ def lot_batch_disagreement(lot_results: DataFrame) -> DataFrame:
 
 
 REQUEST_KEY = ["request_id", "batch_id"]
-
-
-def request_dates(requests: DataFrame) -> DataFrame:
-    """Distinct valid dates of each request (one- or two-digit month and day accepted)."""
-    return (
-        requests.select("request_id", "area", F.explode("test_dates").alias("date_text"))
-        .select("request_id", "area", iso_date_text(F.col("date_text")).alias("test_day"))
-        .where(F.col("test_day").isNotNull())
-        .distinct()
-    )
+LOT_FILE_KEY = ["area", "batch_id", "results_file"]
 
 
 def lot_files(lot_results: DataFrame) -> DataFrame:
@@ -324,13 +345,23 @@ def lot_files(lot_results: DataFrame) -> DataFrame:
     ).withColumn("test_day", iso_date_text(F.col("test_date")))
 
 
+def requested_files(requests: DataFrame, lot_results: DataFrame) -> DataFrame:
+    """Results files of each requested lot in the request's area and on one of its dates.
+
+    Lots meet their own files only; the dates of a request travel with it as a list.
+    Dates may have a one- or two-digit month and day; other texts are ignored."""
+    wanted = requests.select(
+        "request_id", "area", "operator_name", F.transform("test_dates", iso_date_text).alias("days"),
+        F.explode(F.array_distinct("lots")).alias("batch_id"),
+    )
+    return wanted.join(lot_files(lot_results), ["area", "batch_id"]).where(F.array_contains("days", F.col("test_day")))
+
+
 def selected_lot_rows(requests: DataFrame, lot_results: DataFrame) -> DataFrame:
     """Results files and lots each request selects by area, test dates and chosen lots."""
-    lots = requests.select("request_id", F.explode("lots").alias("batch_id")).distinct()
-    dates = request_dates(requests)
-    files = lot_files(lot_results)
-    picked = dates.join(files, ["area", "test_day"]).join(lots, ["request_id", "batch_id"])
-    return picked.groupBy("request_id", "results_file", "batch_id").agg(F.sum("rows").cast("long").alias("rows"))
+    return requested_files(requests, lot_results).groupBy("request_id", "results_file", "batch_id").agg(
+        F.sum("rows").cast("long").alias("rows")
+    )
 
 
 def missing_test_dates(requests: DataFrame, lot_results: DataFrame) -> DataFrame:
@@ -372,12 +403,10 @@ def request_coverage(requests: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def request_release(requests: DataFrame, lot_results: DataFrame) -> tuple[DataFrame, LotRelease]:
-    """Each requested lot judged on the latest of its selected results files."""
-    selected = selected_lot_rows(requests, lot_results)
-    files = lot_files(lot_results).select("results_file", "batch_id", "area", "test_date").distinct()
-    req = requests.select("request_id", "area", "operator_name")
-    cand = selected.join(req, "request_id").join(files, ["results_file", "batch_id", "area"])
-    chosen = cand.groupBy(*REQUEST_KEY).agg(
+    """The file that stands for each requested lot, the latest selected one, and the judgement of these files.
+
+    A lot file is judged once, under LOT_FILE_KEY, however many requests name it."""
+    chosen = requested_files(requests, lot_results).groupBy(*REQUEST_KEY).agg(
         F.max(F.struct("test_date", "results_file", "area", "operator_name")).alias("c")
     ).select(
         *REQUEST_KEY,
@@ -386,21 +415,14 @@ def request_release(requests: DataFrame, lot_results: DataFrame) -> tuple[DataFr
         F.col("c.area").alias("area"),
         trimmed_or_null(F.col("c.operator_name")).alias("operator"),
     )
-    rows = chosen_rows(lot_results, chosen, REQUEST_KEY)
-    return chosen, LotRelease(rows, chosen, REQUEST_KEY)
+    rows = chosen_rows(lot_results, chosen.select(*LOT_FILE_KEY).distinct())
+    return chosen, LotRelease(rows, LOT_FILE_KEY)
 
 
 def lot_release_run(requests: DataFrame, lot_results: DataFrame) -> DataFrame:
     chosen, release = request_release(requests, lot_results)
-    return chosen.join(release.disposition, REQUEST_KEY, "left").select(
-        "request_id",
-        "batch_id",
-        "results_file",
-        "analysis_date",
-        "operator",
-        F.coalesce("channels_passed", F.lit(0)).cast("long").alias("channels_passed"),
-        F.coalesce("channels_failed", F.lit(len(LOT_CHANNELS))).cast("long").alias("channels_failed"),
-        F.coalesce("disposition", F.lit("FAIL")).alias("disposition"),
+    return chosen.join(release.disposition, LOT_FILE_KEY).select(
+        *REQUEST_KEY, "results_file", "analysis_date", "operator", "channels_passed", "channels_failed", "disposition"
     )
 
 
@@ -409,39 +431,102 @@ def lot_report(
 ) -> DataFrame:
     """One nested report record per requested lot: the content of the printed lot report as data."""
     chosen, release = request_release(requests, lot_results)
-    key = REQUEST_KEY
-    matrix = release.ink_matrix.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("ink", "green", "red"))).alias("ink_matrix")
-    )
-    detail = release.channel_detail(labels).groupBy(*key, "channel").agg(
+    detail = release.channel_detail(labels).groupBy(*LOT_FILE_KEY, "channel").agg(
         F.array_sort(F.collect_list(F.struct(
             "row", "parameter", "specification", "value", "result", "batch_specification", "batch_value",
             "batch_result",
         ))).alias("detail")
     )
-    channels = (
-        release.channel_counts.join(release.channel_verdicts, [*key, "channel"])
-        .join(detail, [*key, "channel"], "left")
-        .groupBy(*key)
-        .agg(F.array_sort(F.collect_list(F.struct(
-            "channel", "sensors", "passing", "failing", "result", "detail"
-        ))).alias("channels"))
-    )
-    return (
-        chosen.join(release.disposition, key, "left")
-        .join(matrix, key, "left")
-        .join(channels, key, "left")
-        .select(
-            *key,
-            "results_file",
-            "analysis_date",
-            "operator",
-            F.lit(software_version).alias("software_version"),
-            F.lit(generated_at).alias("generated_at"),
-            F.coalesce("disposition", F.lit("FAIL")).alias("disposition"),
-            "channels_passed",
-            "channels_failed",
-            "ink_matrix",
-            "channels",
+    lots = (
+        release.channel_results.join(detail, [*LOT_FILE_KEY, "channel"], "left")
+        .groupBy(*LOT_FILE_KEY)
+        .agg(
+            F.array_sort(F.collect_list(F.struct(
+                "channel", "sensors", "passing", "failing", "result", "detail"
+            ))).alias("channels"),
+            F.count_if(F.col("result") == "PASS").alias("channels_passed"),
+            F.count_if(F.col("result") != "PASS").alias("channels_failed"),
         )
     )
+
+    def result(channel: str) -> F.Column:
+        return F.filter("channels", lambda c: c["channel"] == channel)[0]["result"]
+
+    matrix = F.array(*[
+        F.struct(F.lit(ink).alias("ink"), result(f"{ink} G").alias("green"), result(f"{ink} R").alias("red"))
+        for ink in sorted(LOT_INKS)
+    ])
+    return chosen.join(lots, LOT_FILE_KEY).select(
+        *REQUEST_KEY,
+        "results_file",
+        "analysis_date",
+        "operator",
+        F.lit(software_version).alias("software_version"),
+        F.lit(generated_at).alias("generated_at"),
+        F.when(F.col("channels_failed") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("disposition"),
+        "channels_passed",
+        "channels_failed",
+        matrix.alias("ink_matrix"),
+        "channels",
+    )
+
+
+def printed_percent(number: F.Column) -> F.Column:
+    """A number as percent text: four decimals, ties to even, without trailing zeros but for the first decimal."""
+    text = round4(number).try_cast("decimal(38,4)").cast("string")
+    return F.concat(F.regexp_replace(text, "0{1,3}$", ""), F.lit("%"))
+
+
+def printed_sensor_lines(sensor_rows: DataFrame) -> DataFrame:
+    """The sensor lines of the lot report as text: sensor key, ink, colour name, percents and verdicts.
+
+    A value that is missing or on which the sensor's wells disagree is printed as ``N/A``."""
+
+    def printed(column: str, show=lambda value: value) -> F.Column:
+        value = F.when(F.size(column) == 1, show(F.col(column)[0]))
+        return F.coalesce(value, F.lit("N/A"))
+
+    colour = F.substring_index("channel", " ", -1)
+    return sensor_rows.select(
+        *LOT_KEY,
+        "sensor_num",
+        "channel",
+        F.concat_ws("_", "batch_id", "sensor_num").alias("sensor_key"),
+        F.regexp_replace("channel", " [^ ]*$", "").alias("ink"),
+        F.when(colour.contains("G"), F.lit("Green")).otherwise(F.lit("Red")).alias("colour"),
+        printed("pass_rates", printed_percent).alias("pass_rate"),
+        printed("performance").alias("performance"),
+        printed("cvs", printed_percent).alias("cv"),
+        printed("uniformity").alias("uniformity"),
+    )
+
+
+def fresh_lot_release(results: DataFrame, release: DataFrame) -> DataFrame:
+    """The lot rule on the processor's own per-well results, beside the batch verdict.
+
+    ``results`` are wide per-well rows, ``release`` has one row per judged batch. A batch
+    is the lot; a channel passes if its analyte has sensors and all of them pass. A batch
+    without any judged sensor fails all channels."""
+    key = ["source_file", "batch_id"]
+
+    def passed(channel: str, check: str) -> F.Column:
+        return F.coalesce(F.max(F.col(f"`{channel} {check} Result`") == "PASS"), F.lit(False))
+
+    checks = [
+        (passed(c, "Sensor Performance") if " LD " in c
+         else passed(c, "Sensor Performance") & passed(c, "Sensor Uniformity")).alias(f"ok_{i}")
+        for i, (c, _) in enumerate(LOT_CHANNELS)
+    ]
+    sensors = results.groupBy(*key, "run_name", "frame", "analyte").agg(*checks)
+    lots = sensors.groupBy(*key).agg(*[
+        F.min(F.when(F.col("analyte") == a, F.col(f"ok_{i}"))).alias(f"ok_{i}") for i, (_, a) in enumerate(LOT_CHANNELS)
+    ])
+    failed = F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.col(f"ok_{i}"), F.lit(False)), F.lit(c)) for i, (c, _) in enumerate(LOT_CHANNELS)
+    ])))
+    return release.join(lots, key, "left").select(
+        *key,
+        failed.alias("failed_channels"),
+        F.when(F.size(failed) == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("lot_disposition"),
+        F.col("disposition").alias("batch_disposition"),
+    )

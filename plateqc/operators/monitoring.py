@@ -93,6 +93,50 @@ def batch_retest_history(dispositions: DataFrame, facts: DataFrame) -> DataFrame
     )
 
 
+def batch_retest_drift(centre_means: DataFrame, facts: DataFrame) -> DataFrame:
+    """Centre means of each retested batch from file to file, with the change since the last and the first test.
+
+    Tests are ordered by run date, then file, whatever the order of arrival. Each series holds one row per file."""
+    rows = centre_means.where(F.col("centre_mean").isNotNull()).join(
+        facts.select("source_file", F.col("first_run_date").alias("run_date")), "source_file"
+    )
+    series = Window.partitionBy("batch_id", "channel").orderBy(F.col("run_date").asc_nulls_first(), "source_file")
+    mean = F.col("centre_mean")
+    numbered = rows.select(
+        "batch_id", "channel", "source_file", "run_date", F.row_number().over(series).cast("long").alias("test_no"),
+        "centre_mean", (mean - F.lag(mean).over(series)).alias("change"),
+        (mean - F.first(mean).over(series)).alias("from_first"), F.lead(mean).over(series).alias("next"),
+    )
+    return numbered.where((F.col("test_no") > 1) | F.col("next").isNotNull()).drop("next")
+
+
+def spec_revision_impact(
+    old_release: DataFrame, new_release: DataFrame, old_sensors: DataFrame, new_sensors: DataFrame
+) -> DataFrame:
+    """Batch rates and verdicts under the current and a revised spec sheet, with the sensors that change sides.
+
+    The releases have one row per batch, the sensors their PASS or FAIL verdict under each sheet."""
+    batch = ["source_file", "batch_id"]
+    sensor = [*batch, "run_name", "frame"]
+    values = ["perf_rate", "unif_rate", "disposition"]
+
+    def named(release: DataFrame, prefix: str) -> DataFrame:
+        return release.select(*batch, *[F.col(v).alias(f"{prefix}_{v}") for v in values])
+
+    both = old_sensors.select(*sensor, F.col("verdict").alias("old")).join(
+        new_sensors.select(*sensor, F.col("verdict").alias("new")), sensor
+    )
+    moved = both.groupBy(*batch).agg(
+        F.count_if((F.col("old") == "PASS") & (F.col("new") == "FAIL")).alias("lost"),
+        F.count_if((F.col("old") == "FAIL") & (F.col("new") == "PASS")).alias("gained"),
+    )
+    return named(old_release, "old").join(named(new_release, "new"), batch, "left").join(moved, batch, "left").select(
+        *batch, *[f"{side}_{v}" for v in values for side in ("old", "new")],
+        F.coalesce("lost", F.lit(0)).cast("long").alias("sensors_lost"),
+        F.coalesce("gained", F.lit(0)).cast("long").alias("sensors_gained"),
+    )
+
+
 def daily_qc_summary(
     facts: DataFrame, quarantined: DataFrame, sensors: DataFrame, dispositions: DataFrame
 ) -> DataFrame:

@@ -23,7 +23,7 @@ REASONS = ("sentinel", "unknown_analyte", "unknown_channel", "missing_run_num",
 
 
 SENTINEL_SQL = " OR ".join(f"coalesce({c} = -1000000.0D, false)" for c in SENTINEL_COLUMNS)
-KEPT_SPOT_SQL = f"(SpotID IS NULL OR SpotID NOT IN ({sql_list(IGNORED_SPOT_IDS)}))"
+KEPT_SPOT_SQL = f"(SpotID IS NOT NULL AND SpotID NOT IN ({sql_list(IGNORED_SPOT_IDS)}))"
 ANALYSED_SQL = (f"{KEPT_SPOT_SQL} AND coalesce(img_type = '{INCUBATION}', false) AND run_name IS NOT NULL "
                 "AND frame IS NOT NULL AND batch_id IS NOT NULL AND batch IS NOT NULL")
 
@@ -34,7 +34,7 @@ def is_sentinel_row() -> F.Column:
 
 
 def kept_spot() -> F.Column:
-    """Rows that are not calibration spots; a null spot id is kept (and later rejected)."""
+    """Rows of real spots: neither a calibration spot nor without a spot id."""
     return F.expr(KEPT_SPOT_SQL)
 
 

@@ -103,6 +103,19 @@ def production_stats(batch_stats: DataFrame) -> DataFrame:
     )
 
 
+def study_batch_outliers(batch_stats: DataFrame, production: DataFrame, far: float = 2.0) -> DataFrame:
+    """How far each batch mean lies from its family's production mean, in units of the between-batch spread.
+
+    ``outlier`` marks batches more than ``far`` spreads away, to pick lots for re-test. Without a
+    spread (one batch, or equal means) the deviation is null and no batch is an outlier."""
+    spread = F.sqrt("var_b")
+    deviation = F.when(spread > 0, (F.col("batch_mean") - F.col("mu")) / spread)
+    return batch_stats.join(production.select("channel", "family", "mu", "var_b"), ["channel", "family"]).select(
+        "channel", "family", "batch_id", "batch_mean", "mu", spread.alias("spread"), deviation.alias("deviation"),
+        F.coalesce(F.abs(deviation) > far, F.lit(False)).alias("outlier"),
+    )
+
+
 def _clamped_sqrt(x: F.Column) -> F.Column:
     return F.when(x.isNotNull(), F.sqrt(F.greatest(x, F.lit(0.0))))
 
@@ -183,6 +196,10 @@ class VarianceStudy:
     def production(self) -> DataFrame:
         return production_stats(self.batch_stats)
 
+    @cached_property
+    def outliers(self) -> DataFrame:
+        return study_batch_outliers(self.batch_stats, self.production)
+
     @cached_property
     def components(self) -> DataFrame:
         return variance_components(self.production, self.sigma)

@@ -31,7 +31,7 @@ rollup AS (
 _ROWS = """
 m AS (
   SELECT *, regexp_replace(SpotID, '[.0]+$', '') || CASE WHEN spot_type = 'leak_spot' THEN ' LD' ELSE '' END AS ch_base,
-         (SpotID IS NULL OR SpotID NOT IN ('-1', '-2')) AND coalesce(img_type = 'incubation', false)
+         (SpotID IS NOT NULL AND SpotID NOT IN ('-1', '-2')) AND coalesce(img_type = 'incubation', false)
          AND run_name IS NOT NULL AND frame IS NOT NULL AND batch_id IS NOT NULL AND batch IS NOT NULL AS analysed
   FROM measurements),
 quarantine AS (
@@ -131,7 +131,7 @@ sensors AS (
   LEFT JOIN uniform u USING (source_file, batch_id, run_name, frame)),
 members AS (
   SELECT source_file, batch_id, max(batch) AS batch FROM m
-  WHERE (SpotID IS NULL OR SpotID NOT IN ('-1', '-2')) AND batch_id IS NOT NULL AND batch IS NOT NULL
+  WHERE (SpotID IS NOT NULL AND SpotID NOT IN ('-1', '-2')) AND batch_id IS NOT NULL AND batch IS NOT NULL
     AND source_file NOT IN (SELECT source_file FROM bad)
   GROUP BY ALL),
 batch_counts AS (
@@ -638,7 +638,70 @@ SELECT f.run_date, coalesce(sum(b.n), 0) AS batches, coalesce(sum(b.p), 0) AS pa
 FROM files f LEFT JOIN b USING (source_file) GROUP BY f.run_date"""
 
 
+STUDY_BATCH_OUTLIERS_SQL = _STUDY + """SELECT bs.channel, bs.family, bs.batch_id, bs.batch_mean, ps.mu, sqrt(ps.var_b) AS spread,
+  CASE WHEN ps.var_b > 0 THEN (bs.batch_mean - ps.mu) / sqrt(ps.var_b) END AS deviation,
+  coalesce(ps.var_b > 0 AND abs(bs.batch_mean - ps.mu) > 2 * sqrt(ps.var_b), false) AS outlier
+FROM bs JOIN ps USING (channel, family)"""
+
+BATCH_RETEST_DRIFT_SQL = BATCH_CENTRE_MEANS_SQL.replace("SELECT g.source_file", ", cm AS (SELECT g.source_file") + ")" + _FILES + """,
+t AS (
+  SELECT cm.batch_id, cm.channel, cm.source_file, f.run_date, cm.centre_mean,
+         row_number() OVER w AS test_no, cm.centre_mean - lag(cm.centre_mean) OVER w AS change,
+         cm.centre_mean - first(cm.centre_mean) OVER w AS from_first,
+         count(*) OVER (PARTITION BY cm.batch_id, cm.channel) AS tests
+  FROM cm JOIN files f USING (source_file) WHERE cm.centre_mean IS NOT NULL
+  WINDOW w AS (PARTITION BY cm.batch_id, cm.channel ORDER BY f.run_date NULLS FIRST, cm.source_file))
+SELECT * EXCLUDE (tests) FROM t WHERE tests > 1"""
+
+_JUDGED_SENSORS = PROCESSOR_CTES + """SELECT r.source_file, r.batch_id, r.perf_rate, r.unif_rate, r.disposition,
+  list(s.run_name || '/' || s.frame) FILTER (WHERE s.sensor_pass AND s.uniform) AS good,
+  list(s.run_name || '/' || s.frame) FILTER (WHERE NOT (s.sensor_pass AND s.uniform)) AS bad
+FROM release r LEFT JOIN sensors s USING (source_file, batch_id) GROUP BY ALL"""
+
+SPEC_REVISION_IMPACT_SQL = f"""WITH before AS ({_JUDGED_SENSORS}),
+after AS ({_JUDGED_SENSORS.replace("FROM channel_specs", "FROM (SELECT * REPLACE ('pass/fail' AS well_performance_result_type) FROM channel_specs)")})
+SELECT b.source_file, b.batch_id, b.perf_rate AS old_perf_rate, a.perf_rate AS new_perf_rate,
+  b.unif_rate AS old_unif_rate, a.unif_rate AS new_unif_rate, b.disposition AS old_disposition,
+  a.disposition AS new_disposition, coalesce(len(list_intersect(b.good, a.bad)), 0) AS sensors_lost,
+  coalesce(len(list_intersect(b.bad, a.good)), 0) AS sensors_gained
+FROM before b LEFT JOIN after a USING (source_file, batch_id)"""
+
+RESULTS_LOT_RELEASE_SQL = PROCESSOR_CTES + """, ch(channel, analyte) AS (
+  VALUES ('51.9 G', 'SO2'), ('51.9 R', 'SO2'), ('51.9 LD G', 'SO2'), ('51.9 LD R', 'SO2'), ('33.39 G', 'NH3'), ('33.39 R', 'NH3')),
+checked AS (
+  SELECT s.source_file, s.batch_id, ch.channel,
+         CASE WHEN ch.channel LIKE '% LD %' THEN coalesce(s.leak_pass, false)
+              ELSE s.regular_pass AND coalesce(cv.cv_pass, false) END AS ok
+  FROM sensors s JOIN ch USING (analyte)
+  LEFT JOIN cv ON (cv.source_file, cv.batch_id, cv.run_name, cv.frame, cv.channel)
+                = (s.source_file, s.batch_id, s.run_name, s.frame, ch.channel)),
+good AS (SELECT source_file, batch_id, channel FROM checked GROUP BY ALL HAVING bool_and(ok)),
+lots AS (
+  SELECT r.source_file, r.batch_id, r.disposition,
+         coalesce(list_sort(list(ch.channel) FILTER (WHERE good.channel IS NULL)), []) AS failed_channels
+  FROM release r CROSS JOIN ch LEFT JOIN good USING (source_file, batch_id, channel) GROUP BY ALL)
+SELECT source_file, batch_id, failed_channels, CASE WHEN len(failed_channels) = 0 THEN 'PASS' ELSE 'FAIL' END AS lot_disposition,
+  disposition AS batch_disposition FROM lots"""
+
+PRINTED_SENSOR_LINES_SQL = _LOTS + """, p AS (
+  SELECT *, CASE WHEN len(pass_rates) = 1 THEN CAST(round_even(pass_rates[1] * 10000, 0) / 10000 AS DECIMAL(38, 4)) END AS rate,
+         CASE WHEN len(cvs) = 1 THEN CAST(round_even(cvs[1] * 10000, 0) / 10000 AS DECIMAL(38, 4)) END AS one_cv
+  FROM srows)
+SELECT area, batch_id, sensor_num, channel, batch_id || '_' || sensor_num AS sensor_key,
+  regexp_replace(channel, ' [^ ]*$', '') AS ink,
+  CASE WHEN regexp_extract(channel, '[^ ]*$') LIKE '%G%' THEN 'Green' ELSE 'Red' END AS colour,
+  coalesce(regexp_replace(CAST(rate AS VARCHAR), '0{1,3}$', '') || '%', 'N/A') AS pass_rate,
+  CASE WHEN len(performance) = 1 THEN performance[1] ELSE 'N/A' END AS performance,
+  coalesce(regexp_replace(CAST(one_cv AS VARCHAR), '0{1,3}$', '') || '%', 'N/A') AS cv,
+  CASE WHEN len(uniformity) = 1 THEN uniformity[1] ELSE 'N/A' END AS uniformity
+FROM p"""
+
 REFERENCE_SQL = {
+    "study_batch_outliers": STUDY_BATCH_OUTLIERS_SQL,
+    "batch_retest_drift": BATCH_RETEST_DRIFT_SQL,
+    "spec_revision_impact": SPEC_REVISION_IMPACT_SQL,
+    "results_lot_release": RESULTS_LOT_RELEASE_SQL,
+    "printed_sensor_lines": PRINTED_SENSOR_LINES_SQL,
     "file_quarantine": FILE_QUARANTINE_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
     "well_verdicts": WELL_VERDICTS_SQL,

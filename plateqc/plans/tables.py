@@ -19,7 +19,9 @@ from plateqc.operators import specs as SP
 from plateqc.operators.quarantine import is_analysed_row
 from plateqc.operators.variance import VarianceStudy, study_family_counts as _family_counts
 from plateqc.functions.expressions import system_name, true_batch
+from plateqc.plans.jobs import release_fresh_lots
 from plateqc.plans.processor import PlateJudgement
+from plateqc.sources.results_store import new_run_folder
 from plateqc.sources.tables import read_table
 
 
@@ -154,6 +156,31 @@ def unpivot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpivot(judgement(spark, tables_dir).wide_results)
 
 
+def spec_revision_impact(
+    spark: SparkSession, tables_dir: str, revised_specs: DataFrame | None = None
+) -> DataFrame:
+    """Which batch verdicts a revised spec sheet would change; by default informational channels gate too."""
+    current = read_table(spark, tables_dir, "channel_specs")
+    if revised_specs is None:
+        kind = F.col("well_performance_result_type")
+        revised_specs = current.withColumn(
+            "well_performance_result_type", F.when(kind == SP.INFORMATIONAL_TYPE, SP.GATING_TYPE).otherwise(kind)
+        )
+    measurements = read_table(spark, tables_dir, "measurements")
+    old, new = (PlateJudgement(spark, measurements, sheet) for sheet in (current, revised_specs))
+    return M.spec_revision_impact(
+        old.batch_release, new.batch_release, old.sensor_verdict_summary, new.sensor_verdict_summary
+    )
+
+
+def results_lot_release(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lot rule on freshly written per-well results; ``output_dir`` takes them, by default a new shared folder."""
+    return release_fresh_lots(
+        spark, read_table(spark, tables_dir, "measurements"), read_table(spark, tables_dir, "channel_specs"),
+        output_dir or new_run_folder(spark),
+    )
+
+
 # operations
 
 
@@ -180,6 +207,11 @@ def batch_retest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.batch_retest_history(j.batch_disposition, M.file_facts(j.measurements))
 
 
+def batch_retest_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    j = judgement(spark, tables_dir)
+    return M.batch_retest_drift(j.batch_centre_means, M.file_facts(j.measurements))
+
+
 def daily_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = judgement(spark, tables_dir)
     return M.daily_qc_summary(M.file_facts(j.measurements), j.quarantined, j.sensor_catalog, j.batch_disposition)
@@ -300,6 +332,10 @@ def lot_channel_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LO.catalog_release(_lot_results(spark, tables_dir))[1].channel_detail(labels)
 
 
+def printed_sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LO.printed_sensor_lines(lot_sensor_rows(spark, tables_dir))
+
+
 def lot_batch_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LO.lot_batch_disagreement(_lot_results(spark, tables_dir))
 
@@ -363,6 +399,10 @@ def study_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).batch_stats
 
 
+def study_batch_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _study(spark, tables_dir).outliers
+
+
 def production_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).production
 

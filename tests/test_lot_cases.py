@@ -88,3 +88,32 @@ def test_well_position_failures_without_judged_rows(spark):
     assert (r["area"], r["plate_row"], r["plate_col"], r["edge"], r["judged"], r["fail_rate"]) == (
         "R&D", "B", 2, False, 0, None
     )
+
+
+def test_lot_file_named_by_many_requests_is_judged_once(spark):
+    lots = spark.createDataFrame(lot_rows("2025-01-02-QC-1_results.csv", "2025-01-02", "20250101B", 3), LOT_SCHEMA)
+    requests = spark.createDataFrame(
+        [(i, "QC", f"\top {i}\n", ["2025-1-2", "x"], ["20250101B", "20250101B"]) for i in range(40)],
+        "request_id long, area string, operator_name string, test_dates array<string>, lots array<string>",
+    )
+    _, release = L.request_release(requests, lots)
+    assert release.rows.count() == lots.count()
+    out = L.lot_release_run(requests, lots)
+    assert {(r["request_id"], r["operator"], r["channels_passed"]) for r in out.collect()} == {
+        (i, f"op {i}", 4) for i in range(40)
+    }
+
+
+def test_percents_are_printed_with_one_to_four_decimals(spark):
+    numbers = [100.0, 95.83333, 0.0001, 0.00005, 12.5, -3.0, 1e7, None]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "i int, n double")
+    got = [r[0] for r in rows.orderBy("i").select(L.printed_percent(rows.n)).collect()]
+    assert got == ["100.0%", "95.8333%", "0.0001%", "0.0%", "12.5%", "-3.0%", "10000000.0%", None]
+
+
+def test_conflicting_verdicts_print_as_missing(spark):
+    rows = lot_rows("2025-01-02-QC-1_results.csv", "2025-01-02", "20250101B", 1)
+    rows += lot_rows("2025-01-02-QC-1_results.csv", "2025-01-02", "20250101B", 1, verdict="FAIL")
+    _, release = L.catalog_release(spark.createDataFrame(rows, LOT_SCHEMA))
+    assert all(r["performance"] == "N/A" for r in L.printed_sensor_lines(release.sensor_rows).collect())
+    assert all(v.endswith(": N/A") for r in release.ordered_sensor_values.collect() for v in r["values"])

@@ -197,3 +197,10 @@ def test_batch_letter_conflict_counts_analysed_rows_only(spark):
     assert set(batches) == {("/mnt/plates/qc/calm_proc.csv", "20250106D")}
     # The batch letter of a member batch is the largest letter among its non-calibration rows.
     assert batches[("/mnt/plates/qc/calm_proc.csv", "20250106D")]["batch"] == "E"
+
+
+def test_row_without_spot_id_is_left_out_but_not_its_file(spark):
+    plate = Plate().sensor(wells=4).add(well="H1", spot=None)
+    judged = PlateJudgement(spark, frame(spark, plate.rows), specs_df(spark))
+    assert judged.file_quarantine.count() == 0
+    assert sorted({r["well"] for r in judged.clean_readings.collect()}) == ["A1", "A2", "A3", "A4"]

@@ -1,17 +1,13 @@
 """Every query against its independently written DuckDB SQL.
 
-On the given sf0.01 tables, and on a copy whose measurement rows without a
-spot id are left out (in the given tables those rows quarantine every file, so
-the copy is what exercises the judging path end to end).
+On the sf0.01 tables, on the odd ones where no spec sheet is needed, and for the
+processor also on the sf0.1 tables, which hold several measurement files.
 """
 
-import os
-import shutil
-
 import pytest
 
 import plateqc.plans.tables as T
-from helpers import TABLES, data_dir, diff, duckdb_rows, spark_rows
+from helpers import data_dir, diff, duckdb_rows, spark_rows
 from plateqc.plans.reference_sql import REFERENCE_SQL
 
 PROCESSOR_QUERIES = [
@@ -20,7 +16,8 @@ PROCESSOR_QUERIES = [
     "batch_catalog", "batch_performance", "batch_uniformity", "batch_disposition", "batch_release_run",
     "batch_centre_means", "sentinel_report", "system_pass_rates", "channel_failure_pareto",
     "batch_retest_history", "daily_qc_summary", "archive_backfill", "results_write_status", "hot_batch_profile",
-    "superseded_readings", "annotated_readings",
+    "superseded_readings", "annotated_readings", "late_files", "batch_retest_drift", "spec_revision_impact",
+    "results_lot_release",
 ]
 
 
@@ -39,27 +36,13 @@ def test_given_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))
 
 
-@pytest.fixture(scope="module")
-def judged_tables(spark, tmp_path_factory):
-    out = str(tmp_path_factory.mktemp("judged"))
-    src = data_dir("sf0.01")
-    for t in TABLES:
-        if t != "measurements":
-            shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
-    m = spark.read.parquet(os.path.join(src, "measurements.parquet")).where("SpotID IS NOT NULL")
-    m.coalesce(1).write.parquet(os.path.join(out, "measurements_dir"))
-    part = [f for f in os.listdir(os.path.join(out, "measurements_dir")) if f.endswith(".parquet")][0]
-    shutil.copy(os.path.join(out, "measurements_dir", part), os.path.join(out, "measurements.parquet"))
-    return out
-
-
 @pytest.mark.parametrize("name", PROCESSOR_QUERIES)
-def test_judged_copy(spark, judged_tables, name):
-    check(spark, name, judged_tables)
+def test_many_files(spark, name):
+    check(spark, name, data_dir("sf0.1"))
 
 
-def test_judged_copy_has_verdicts(spark, judged_tables):
-    assert T.batch_release_run(spark, judged_tables).count() > 0
+def test_given_files_are_judged(spark):
+    assert {r["disposition"] for r in T.batch_release_run(spark, data_dir("sf0.1")).collect()} == {"PASS", "FAIL"}
 
 
 SHEET_FREE = sorted(
