@@ -4,7 +4,8 @@
 DataFrame is created once per instance, so outputs that share a stage share
 the same logical subtree. The plan reads the measurements twice: once for the
 per-file screen (aggregated map-side into one row per file and batch id) and
-once for the readings, which are shuffled a single time on the sensor key.
+once for the readings, which are shuffled once to drop copies and once on the
+sensor key.
 Quarantined files are removed at the grain of each output.
 """
 
@@ -162,6 +163,18 @@ class PlateJudgement:
         catalog = self.screen.where(F.col("member") & ~F.col("quarantined")).select(*B.BATCH_KEY)
         return B.batch_centre_means(catalog, self.readings_all_files, self.sheet)
 
+    @cached_property
+    def well_results(self) -> DataFrame:
+        """One row per well of a judged sensor with its own, its sensor's and its batch's verdict.
+
+        ``well_pass`` is null for a well without gating readings."""
+        gate = F.when(F.col("gating"), F.coalesce("passes", F.lit(False)))
+        wells = self.judged(self.readings_all_files.groupBy(*R.WELL_KEY).agg(F.bool_and(gate).alias("well_pass")))
+        sensors = self.sensors_all_files.select(*R.SENSOR_KEY, "sensor_num", "sensor_pass", "uniform")
+        return wells.join(sensors, R.SENSOR_KEY).join(
+            self.batches.select(*B.BATCH_KEY, "disposition"), B.BATCH_KEY, "left"
+        ).select(*R.WELL_KEY, "sensor_num", "well_pass", "sensor_pass", "uniform", "disposition")
+
     # export
     @cached_property
     def wide_results(self) -> DataFrame:
