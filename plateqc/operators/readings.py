@@ -84,7 +84,8 @@ def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecShe
 
     Besides the reading itself each row carries ``sensor_first``, the
     attributes of the sensor's lowest-row_ord row, so sensor tables need no
-    second pass over the measurements. Quarantined files are still present
+    second pass over the measurements, and ``first_row``, where its well first
+    appears in the file. Quarantined files are still present
     here; callers drop them at the grain of their output (each file is judged
     alone, so this changes nothing for the other files).
     """
@@ -96,6 +97,7 @@ def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecShe
     out = rows.selectExpr(
         *WELL_KEY,
         f"min(first) OVER (PARTITION BY {_KEY_SQL}, well).spot_type AS spot_type",
+        f"min(first) OVER (PARTITION BY {_KEY_SQL}, well).row_ord AS first_row",
         f"struct({', '.join(f'{first}.{a} AS {a}' for a in SENSOR_ATTRIBUTES)}) AS sensor_first",
         "inline(array(named_struct('channel', concat(ink, ' G'), 'value', g.value, 'intensity', g.intensity), "
         "named_struct('channel', concat(ink, ' R'), 'value', r.value, 'intensity', r.intensity)))",
@@ -114,6 +116,7 @@ def judged_readings(spark: SparkSession, measurements: DataFrame, sheet: SpecShe
         f"{gating} AS gating",
         f"CASE WHEN {gating} THEN {strictly_sql('value', 'op', 'spec_limit')} END AS passes",
         "sensor_first",
+        "first_row",
     )
 
 

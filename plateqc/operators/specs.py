@@ -1,8 +1,8 @@
 """The spec sheet: per-channel limits and the four roll-up limits.
 
-The sheet is a small fixed dimension (one row per channel). It is validated on
-the driver, behind a hard row bound, and then handed to the judging operators
-as a broadcast DataFrame and as literal roll-up limits.
+The sheet is a small dimension. Spark reduces it to one row per channel, which is
+validated on the driver and then handed to the judging operators as a DataFrame
+and as literal roll-up limits.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from plateqc.functions.expressions import percent_value
 
-# Largest sheet accepted; a sheet is one row per channel, so anything larger is not a spec sheet.
-MAX_SPEC_ROWS = 10_000
+# Sheets of up to this many channels are broadcast; larger ones are joined as Spark sees fit.
+BROADCAST_CHANNELS = 10_000
 
 GATING_TYPE = "pass/fail"
 INFORMATIONAL_TYPE = "reference"
@@ -107,22 +107,20 @@ def load_spec_sheet(channel_specs: DataFrame) -> SpecSheet:
             "well_performance_logical_operator", "well_performance_specification_value"]
     for _, prefix in ROLLUP_LEVELS:
         cols += [f"{prefix}_logical_operator", f"{prefix}_specification_value"]
-    rows = channel_specs.select(*cols).limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise SpecSheetError(f"spec sheet has more than {MAX_SPEC_ROWS} rows")
-    if not rows:
+    per_channel = channel_specs.groupBy("spot_id_and_channel").agg(
+        F.count("*").alias("copies"), F.first(F.struct(*cols)).alias("row")
+    ).orderBy("spot_id_and_channel").collect()
+    if not per_channel:
         raise SpecSheetError("spec sheet is empty")
 
-    seen: set[str] = set()
     channels = []
     rollup_sets: dict[str, set[tuple[str, str]]] = {level: set() for level, _ in ROLLUP_LEVELS}
-    for r in rows:
+    for copies, r in ((c["copies"], c["row"]) for c in per_channel):
         name = r["spot_id_and_channel"]
         if name is None:
             raise SpecSheetError("spec row without a channel")
-        if name in seen:
+        if copies > 1:
             raise SpecSheetError(f"channel {name!r} repeats")
-        seen.add(name)
         rtype = r["well_performance_result_type"]
         if rtype not in (GATING_TYPE, INFORMATIONAL_TYPE):
             raise SpecSheetError(f"channel {name!r}: unknown result type {rtype!r}")
@@ -163,12 +161,13 @@ def load_spec_sheet(channel_specs: DataFrame) -> SpecSheet:
 
 
 def spec_frame(spark: SparkSession, sheet: SpecSheet) -> DataFrame:
-    """Validated per-channel specs as a small DataFrame, marked for broadcast."""
+    """Validated per-channel specs as a DataFrame, marked for broadcast if it is small."""
     data = [
         (c.channel, c.analyte, c.gating, c.op, c.limit, c.limit_text, c.cv_eligible)
         for c in sheet.channels
     ]
-    return F.broadcast(spark.createDataFrame(data, _SPEC_SCHEMA))
+    frame = spark.createDataFrame(data, _SPEC_SCHEMA)
+    return F.broadcast(frame) if len(data) <= BROADCAST_CHANNELS else frame
 
 
 def parsed_specs(spark: SparkSession, channel_specs: DataFrame) -> DataFrame:

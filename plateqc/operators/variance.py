@@ -43,6 +43,15 @@ def family(system_name: F.Column) -> F.Column:
     return expr
 
 
+def harmonize_columns(readings: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Readings of any table as study readings: ``names`` gives the study's name of the caller's columns, in any case.
+
+    All column names become lower case. A column that already has a study name given to another one is dropped."""
+    lowered = readings.toDF(*[c.lower() for c in readings.columns])
+    renamed = {old.lower(): new for old, new in names.items()}
+    return lowered.drop(*(set(renamed.values()) - set(renamed))).withColumnsRenamed(renamed)
+
+
 def study_family_counts(study_readings: DataFrame) -> DataFrame:
     return study_readings.groupBy(family(F.col("system_name")).alias("family")).agg(F.count("*").alias("rows"))
 
@@ -91,15 +100,19 @@ def study_batch_stats(sensor_stats: DataFrame) -> DataFrame:
         F.count("*").alias("sensors"),
         F.avg("mean").alias("batch_mean"),
         F.when(complete, F.var_samp("mean")).alias("batch_var"),
+        F.sum("sd").alias("sd_sum"),
+        F.count("sd").alias("sd_count"),
     )
 
 
 def production_stats(batch_stats: DataFrame) -> DataFrame:
+    """Spread between and within batches; ``sigma_sensor`` is the plain mean of the sensors' standard deviations."""
     return batch_stats.groupBy("channel", "family").agg(
         F.count("*").alias("n_batches"),
         F.avg("batch_mean").alias("mu"),
         F.var_samp("batch_mean").alias("var_b"),
         F.avg("batch_var").alias("var_s"),
+        F.try_divide(F.sum("sd_sum"), F.sum("sd_count")).alias("sigma_sensor"),
     )
 
 
@@ -120,16 +133,15 @@ def _clamped_sqrt(x: F.Column) -> F.Column:
     return F.when(x.isNotNull(), F.sqrt(F.greatest(x, F.lit(0.0))))
 
 
-def variance_components(production: DataFrame, sigma: DataFrame) -> DataFrame:
+def variance_components(production: DataFrame) -> DataFrame:
     """Split variation into within-sensor, lot and production parts under fixed design sizes."""
     n_w = F.when(F.col("family") == LEGACY, F.lit(float(WELLS_PER_SENSOR[LEGACY]))).when(
         F.col("family") == PILLARS, F.lit(float(WELLS_PER_SENSOR[PILLARS]))
     )
     n_s = F.lit(float(SENSORS_PER_BATCH))
-    joined = production.join(sigma.select("channel", "family", "sigma_sensor"), ["channel", "family"], "left")
     s2 = F.col("sigma_sensor") * F.col("sigma_sensor")
     sigma_lot = _clamped_sqrt(F.col("var_s") - s2 / n_w)
-    with_lot = joined.withColumn("sigma_lot", sigma_lot)
+    with_lot = production.withColumn("sigma_lot", sigma_lot)
     sigma_prod = _clamped_sqrt(
         F.col("var_b") - F.col("sigma_lot") * F.col("sigma_lot") / n_s - s2 / (n_w * n_s)
     )
@@ -202,7 +214,7 @@ class VarianceStudy:
 
     @cached_property
     def components(self) -> DataFrame:
-        return variance_components(self.production, self.sigma)
+        return variance_components(self.production)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -218,25 +230,22 @@ class VarianceStudy:
 
     def summary(self, generated_at_utc: str) -> DataFrame:
         """Six rows, one per gating channel, with both families side by side and their agreement."""
-        comp = self.components
-
-        def side(fam: str, suffix: str) -> DataFrame:
-            c = comp.where(F.col("family") == fam)
-            return c.select(
-                "channel",
-                F.col("sigma_sensor").alias(f"sigma_sensor_{suffix}"),
-                F.col("mu").alias(f"mu_{suffix}"),
-                F.sqrt(F.col("var_b")).alias(f"sd_obs_{suffix}_batchmeans"),
-                F.col("sigma_lot").alias(f"sigma_lot_true_{suffix}"),
-                F.col("sigma_prod").alias(f"sigma_{suffix}_prod_true"),
-                F.col("n_batches").alias(f"n_{suffix}"),
-            )
-
-        out = (
-            self.grid.join(side(LEGACY, "L"), "channel", "left")
-            .join(side(PILLARS, "P"), "channel", "left")
-            .join(self.correlation, "channel", "left")
-        )
+
+        def side(fam: str, suffix: str) -> list[F.Column]:
+            def of(value: F.Column, name: str) -> F.Column:
+                return F.max(F.when(F.col("family") == fam, value)).alias(name)
+
+            return [
+                of(F.col("sigma_sensor"), f"sigma_sensor_{suffix}"),
+                of(F.col("mu"), f"mu_{suffix}"),
+                of(F.sqrt("var_b"), f"sd_obs_{suffix}_batchmeans"),
+                of(F.col("sigma_lot"), f"sigma_lot_true_{suffix}"),
+                of(F.col("sigma_prod"), f"sigma_{suffix}_prod_true"),
+                of(F.col("n_batches"), f"n_{suffix}"),
+            ]
+
+        families = self.components.groupBy("channel").agg(*side(LEGACY, "L"), *side(PILLARS, "P"))
+        out = self.correlation.join(families, "channel", "left")
         return out.select(
             F.col("channel").alias("ink_channel"),
             "sigma_sensor_L",

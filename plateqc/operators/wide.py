@@ -39,10 +39,10 @@ def wide_results(
     centre_means: DataFrame,
     sheet: SpecSheet,
 ) -> DataFrame:
-    """One row per judged well in the exported column layout (plus ``source_file``).
+    """One row per judged well in the exported column layout (plus ``source_file`` and ``first_row``).
 
     ``annotated`` are the clean readings with sensor means, centre means, CVs,
-    intensity, gating and spot type; ``sensors`` the sensor table with labels
+    intensity, gating, spot type and first row; ``sensors`` the sensor table with labels
     and verdicts, ``batches`` the batch table and ``centre_means`` the pooled
     batch centre means. The pivot groups by the well key only, which the
     sensor-key partitioning of the readings already satisfies.
@@ -50,11 +50,12 @@ def wide_results(
     specs = {c.channel: c for c in sheet.channels}
     cell = F.struct("value", "intensity", "passes", "gating", "sensor_mean", "centre_mean", "cv", "cv_pass")
     per_well = annotated.groupBy(*WELL_KEY).pivot("channel", list(WIDE_CHANNELS)).agg(
-        F.first("spot_type").alias("spot_type"), F.first(cell).alias("cell")
+        F.first("spot_type").alias("spot_type"), F.first("first_row").alias("first_row"), F.first(cell).alias("cell")
     )
     per_well = per_well.select(
         *WELL_KEY,
         F.coalesce(*[F.col(f"`{ch}_spot_type`") for ch in WIDE_CHANNELS]).alias("spot_type"),
+        F.coalesce(*[F.col(f"`{ch}_first_row`") for ch in WIDE_CHANNELS]).alias("first_row"),
         *[F.col(f"`{ch}_cell`").alias(ch) for ch in WIDE_CHANNELS],
     )
     sensor_cols = sensors.select(
@@ -138,26 +139,30 @@ def wide_results(
         *[f"{c(ch, 'sensor_mean')} AS `{ch} Diff Perc Sensor Mean`" for ch in GATING_ORDER],
         *[f"{c(ch, 'centre_mean')} AS `{ch} Diff Perc Center 4 mean`" for ch in GATING_ORDER],
         *[f"bc_{i} AS `Batch Center 4 Mean {ch}`" for i, ch in enumerate(GATING_ORDER)],
+        "first_row",
     ]
     return w.selectExpr(*exprs)
 
 
 def unpivot_results(wide: DataFrame) -> DataFrame:
-    """Wide per-well rows back to long readings: value, corrected value, sensor mean and centre mean."""
+    """Wide per-well rows back to long readings: value, corrected value, sensor mean and centre mean.
+
+    A gating reading without any number is kept: its verdict shows that it was there."""
     gating = set(GATING_ORDER)
 
-    def opt(name: str) -> str:
-        return f"CAST(`{name}` AS DOUBLE)" if name in wide.columns else "CAST(NULL AS DOUBLE)"
+    def opt(name: str, dtype: str = "DOUBLE") -> str:
+        return f"CAST(`{name}` AS {dtype})" if name in wide.columns else f"CAST(NULL AS {dtype})"
 
     entries = ", ".join(
         f"named_struct('channel', '{ch}', 'value', {opt(f'{ch} Diff Perc Val')}, "
         f"'intensity', {opt(f'{ch} Corrected Val')}, "
         f"'sensor_mean', {opt(f'{ch} Diff Perc Sensor Mean') if ch in gating else 'CAST(NULL AS DOUBLE)'}, "
-        f"'centre_mean', {opt(f'{ch} Diff Perc Center 4 mean') if ch in gating else 'CAST(NULL AS DOUBLE)'})"
+        f"'centre_mean', {opt(f'{ch} Diff Perc Center 4 mean') if ch in gating else 'CAST(NULL AS DOUBLE)'}, "
+        f"'result', {opt(f'{ch} Well Performance Result', 'STRING')})"
         for ch in WIDE_CHANNELS
     )
-    keys = [c for c in ("source_file", "batch_id", "run_name", "frame", "sensor_num", "Well") if c in wide.columns]
+    keys = [c for c in ("source_file", "batch_id", "System", "run_name", "frame", "analyte", "sensor_num", "Well") if c in wide.columns]
     long = wide.selectExpr(*[f"`{k}`" for k in keys], f"inline(array({entries}))")
     return long.where(
-        "value IS NOT NULL OR intensity IS NOT NULL OR sensor_mean IS NOT NULL OR centre_mean IS NOT NULL"
-    )
+        "coalesce(value, intensity, sensor_mean, centre_mean) IS NOT NULL OR result IS NOT NULL"
+    ).drop("result")

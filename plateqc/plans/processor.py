@@ -179,8 +179,13 @@ class PlateJudgement:
     @cached_property
     def wide_results(self) -> DataFrame:
         """The per-well results table in its exported column layout."""
+        return self.export_rows.drop("first_row")
+
+    @cached_property
+    def export_rows(self) -> DataFrame:
+        """The exported table with ``first_row``, which puts a sensor's wells in the order of their file."""
         annotated = self.judged(
-            S.annotated_readings(self.readings_all_files, self.sheet, ("intensity", "gating", "spot_type"))
+            S.annotated_readings(self.readings_all_files, self.sheet, ("intensity", "gating", "spot_type", "first_row"))
         )
         return W.wide_results(annotated, self.sensors, self.batches, self.batch_centre_means, self.sheet)
 

@@ -19,7 +19,7 @@ from plateqc.operators import specs as SP
 from plateqc.operators.quarantine import is_analysed_row
 from plateqc.operators.variance import VarianceStudy, study_family_counts as _family_counts
 from plateqc.functions.expressions import system_name, true_batch
-from plateqc.plans.jobs import release_fresh_lots
+from plateqc.plans.jobs import release_fresh_lots, study_fresh_results
 from plateqc.plans.processor import PlateJudgement
 from plateqc.sources.results_store import new_run_folder
 from plateqc.sources.tables import read_table
@@ -396,7 +396,7 @@ def within_sensor_sigma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def study_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _study(spark, tables_dir).batch_stats
+    return _study(spark, tables_dir).batch_stats.drop("sd_sum", "sd_count")
 
 
 def study_batch_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +404,7 @@ def study_batch_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def production_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _study(spark, tables_dir).production
+    return _study(spark, tables_dir).production.drop("sigma_sensor")
 
 
 def variance_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,3 +422,14 @@ def family_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variance_summary_run(spark: SparkSession, tables_dir: str, generated_at_utc: str | None = None) -> DataFrame:
     stamp = generated_at_utc or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return _study(spark, tables_dir).summary(stamp)
+
+
+def results_variance_run(
+    spark: SparkSession, tables_dir: str, generated_at_utc: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The variance summary of the processor's own results, which go to ``output_dir``, by default a new shared folder."""
+    stamp = generated_at_utc or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return study_fresh_results(
+        spark, read_table(spark, tables_dir, "measurements"), read_table(spark, tables_dir, "channel_specs"),
+        output_dir or new_run_folder(spark), stamp,
+    )

@@ -44,3 +44,10 @@ def test_file_screen_is_a_hash_aggregate_over_rows(spark):
     scan = first_index(lines, "FileScan parquet")
     assert "HashAggregate" in lines[scan - 1] or "HashAggregate" in lines[scan - 2]
     assert not any("SortAggregate" in line for line in lines)
+
+
+def test_variance_summary_reads_its_table_twice_at_most(spark):
+    from plateqc.plans.tables import variance_summary_run
+
+    lines = plan_lines(variance_summary_run(spark, data_dir("sf0.001")))
+    assert 1 <= sum("FileScan parquet" in line for line in lines) <= 2

@@ -220,3 +220,54 @@ def test_read_file_with_another_name_is_listed(spark):
     landed = spark.createDataFrame([("/m/QC/odd.csv", 1), ("/m/QC/notes.txt", None), ("/m/QC/x_proc.csv", 5)], "path string, data_rows long")
     read = spark.createDataFrame([("/m/QC/odd.csv",)], "source_file string")
     assert {(r.path, r.status) for r in file_inventory_reconcile(landed, read).collect()} == {("/m/QC/odd.csv", "ok"), ("/m/QC/x_proc.csv", "empty")}
+
+
+def test_from_raw_files_to_results(spark, scratch):
+    from plateqc.plans.jobs import run_raw_files
+
+    good, bad = Plate(), Plate()
+    for well in ("B2", "A10", "A1"):
+        good.add(well=well)
+        bad.add(well=well, g_diff=-1000000.0)
+    tree = f"{scratch}/in/2025-01-08_Results"
+    write_csv(f"{tree}/_old/good_proc.csv", COLUMNS, plate_dicts(good))
+    write_csv(f"{tree}/bad_proc.csv", COLUMNS[::-1], plate_dicts(bad))
+    write_csv(f"{scratch}/in/short_proc.csv", [c for c in COLUMNS if c != "SpotID"], plate_dicts(good))
+    open(f"{scratch}/in/empty_proc.csv", "w").close()
+
+    def run(**options):
+        out = run_raw_files(spark, [f"{scratch}/in"], specs_df(spark), f"{scratch}/out", **options).collect()
+        return {r.path.rsplit("/", 1)[1]: (r.outcome, r.reasons, r.destination.split(scratch)[1], r.batches, r.wells) for r in out}
+
+    expected = {
+        "good_proc.csv": ("created", [], "/in/2025-01-08_Results", 1, 3),
+        "bad_proc.csv": ("quarantined", ["sentinel"], "/in/2025-01-08_Results", 0, 0),
+        "short_proc.csv": ("quarantined", ["missing_column:SpotID"], "/in", 0, 0),
+        "empty_proc.csv": ("quarantined", ["unreadable"], "/in", 0, 0),
+    }
+    assert run() == expected
+    assert [r.Well for r in spark.read.parquet(f"{scratch}/out").collect()] == ["B2", "A10", "A1"]
+    assert run()["good_proc.csv"][0] == "exists_kept"
+    assert run(overwrite=True)["good_proc.csv"][0] == "overridden"
+
+
+def test_study_of_results_keeps_readings_without_a_value(spark):
+    from plateqc.operators.variance import VarianceStudy
+    from plateqc.plans.jobs import study_from_results
+
+    plate = Plate().sensor(run_num=8)
+    for well in ("D6", "D7"):
+        plate.add(run_num=9, well=well, g=None, g_diff=0.0)
+    wide = PlateJudgement(spark, frame(spark, plate.rows), specs_df(spark)).wide_results
+    stats = {r.channel: r for r in VarianceStudy(study_from_results(wide)).batch_stats.collect()}
+    assert set(stats) == {"51.9 G", "51.9 R"}
+    assert (stats["51.9 G"].sensors, stats["51.9 G"].batch_mean, stats["51.9 G"].batch_var) == (2, 20.0, None)
+    assert (stats["51.9 R"].sensors, stats["51.9 R"].batch_mean, stats["51.9 R"].batch_var) == (2, 20.0, 0.0)
+
+
+def test_columns_named_by_the_caller(spark):
+    from plateqc.operators.variance import harmonize_columns
+
+    table = spark.createDataFrame([("L1", "old", 7, 1.5)], "`Lot No` string, Batch_ID string, SENSOR long, Mean double")
+    got = harmonize_columns(table, {"LOT NO": "batch_id", "sensor": "sensor_id", "mean": "pct_change"})
+    assert got.first().asDict() == {"batch_id": "L1", "sensor_id": 7, "pct_change": 1.5}
