@@ -1,7 +1,8 @@
 """Toxicity by a small convolutional text classifier, trained in numpy.
 
-Words are hashed by their first letters to rows of an embedding table, so that their inflected forms share one. Filters over one, two and three neighbouring words look for toxic
-wording; the strongest answer of each filter anywhere in the text decides, so one insult in a long text counts.
+A word's embedding is the mean of several rows of a table: one for the whole word, and one for each run of a few
+letters in it. Inflected forms thus share much, and different words stay distinct. Filters over one, two and three
+neighbouring words look for toxic wording; the strongest answer of each filter anywhere in the text decides, so one insult in a long text counts.
 Training takes a bounded sample of labelled documents. Thresholds are calibrated on other labelled documents, all of
 them, separately for each language as recognized from the text itself.
 """
@@ -9,6 +10,7 @@ them, separately for each language as recognized from the text itself.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +23,13 @@ from plateqc.llm.text import map_columns, stored
 
 #: Words: letters, digits and everything beyond ASCII, in lower case.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Rows of the embedding table (the last one stands beyond the ends of a text), its width, filters of each width.
-ROWS, WIDTH, FILTERS, SPANS = 1 << 15, 16, 8, (1, 2, 3)
+#: Rows of the embedding table, its width, filters of each span, and the words that these cover.
+ROWS, WIDTH, FILTERS, SPANS = 1 << 17, 16, 8, (1, 2, 3)
 #: Training documents of each label at most, and the longest of them in characters.
 SAMPLE, LONGEST = 2000, 50_000
-#: Letters of a word that are hashed.
-STEM = 4
-#: Share of the training documents that a stem must be in, and their least number, to get an embedding of its own.
+#: Letters in a run; the ends of a word count as one each.
+RUN = 4
+#: Share of the training documents that a word or run must be in, and their least number, to be learned.
 FAMILIAR, FAMILIAR_LEAST = 0.005, 3
 #: Scores from this one on are predicted toxic; calibration moves each language's threshold to it.
 CUTOFF = 0.7
@@ -43,22 +45,42 @@ COMMON_WORDS = {
 _LANGUAGE = {word.encode(): language for language, words in COMMON_WORDS.items() for word in words}
 
 
-class _Rows(dict):
+class Words(dict):
+    """Numbers words as they are looked up, and keeps the embedding rows of each. Number 0 stands beyond the ends of a text."""
+
+    def __init__(self) -> None:
+        super().__init__({b"": 0})
+        self.rows, self.starts = array("i", [ROWS - 1]), array("q", [0, 1])
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        row = self[word] = xxhash.xxh32_intdigest(word.decode("utf-8", "replace")[:STEM]) % (ROWS - 1)
-        return row
+        letters = f"<{word.decode('utf-8', 'replace')}>"
+        self.rows.append(xxhash.xxh32_intdigest(letters) % (ROWS - 1))
+        self.rows.extend(xxhash.xxh32_intdigest(letters[i : i + RUN], 1) % (ROWS - 1) for i in range(len(letters) - RUN + 1))
+        self.starts.append(len(self.rows))
+        number = self[word] = len(self)
+        return number
+
+    def parts(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of some words, one word after the other, and how many each has."""
+        starts = np.frombuffer(self.starts, np.int64)
+        sizes = (starts[1:] - starts[:-1])[numbers]
+        skipped = starts[numbers] - np.cumsum(sizes) + sizes
+        return np.frombuffer(self.rows, np.int32)[np.repeat(skipped, sizes) + np.arange(sizes.sum())], sizes
 
 
-def tokens(text: str | None, rows: dict[bytes, int]) -> tuple[np.ndarray, str]:
-    """Embedding rows of all words, and the language whose common words are most frequent, "" without any."""
+def embed(embedding: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The embedding of each word, from what Words.parts() returns."""
+    return np.add.reduceat(embedding[rows], np.cumsum(sizes) - sizes) / sizes[:, None].astype(embedding.dtype)
+
+
+def tokens(text: str | None, known: Words) -> tuple[np.ndarray, str]:
+    """The numbers of all words, and the language whose common words are most frequent, "" without any."""
     words = WORD.findall((text or "").encode("utf-8", "replace").lower())
     counts: dict[str, int] = {}
     for word in words:
         if word in _LANGUAGE:
             counts[_LANGUAGE[word]] = counts.get(_LANGUAGE[word], 0) + 1
-    return np.fromiter(map(rows.__getitem__, words), np.int64, len(words)), max(sorted(counts), key=counts.get, default="")
+    return np.fromiter(map(known.__getitem__, words), np.int64, len(words)), max(sorted(counts), key=counts.get, default="")
 
 
 @dataclass
@@ -85,24 +107,30 @@ class Classifier:
             block += span
         return np.concatenate(best) + self.bias, np.concatenate(where)
 
-    def logit(self, rows: np.ndarray, table: np.ndarray) -> float:
-        """table: the embedding times the filters. Long texts go block by block."""
-        padded = np.append(rows, [ROWS - 1] * max(SPANS))
+    def table(self, words: Words) -> np.ndarray:
+        """The embedding of each word times the filters."""
+        step = 1 << 14
+        return np.concatenate([embed(self.embedding, *words.parts(np.arange(i, min(i + step, len(words))))) @ self.filters for i in range(0, len(words), step)])
+
+    def logit(self, numbers: np.ndarray, table: np.ndarray) -> float:
+        """Long texts go block by block."""
+        padded = np.append(numbers, [0] * max(SPANS))
         step = 1 << 16
-        parts = [self.answers(table[padded[i : i + step + max(SPANS) - 1]])[0] for i in range(0, len(rows) + 1, step)]
+        parts = [self.answers(table[padded[i : i + step + max(SPANS) - 1]])[0] for i in range(0, len(numbers) + 1, step)]
         return float(np.maximum(np.max(parts, axis=0), 0) @ self.weights + self.offset)
 
 
 def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) -> Classifier:
     """Stochastic gradient descent with steps scaled to each parameter's past gradients. Both labels weigh the same."""
-    random, known = np.random.default_rng(seed), _Rows()
-    encoded = [np.append(tokens(text, known)[0], [ROWS - 1] * max(SPANS)) for text in texts]
-    frequency = np.bincount(np.concatenate([np.unique(rows) for rows in encoded]), minlength=ROWS)
-    least = max(FAMILIAR_LEAST, FAMILIAR * len(encoded))
-    shared = np.where(frequency >= least, np.arange(ROWS), ROWS - 1)  # rare words stand where nothing does
-    encoded = [shared[rows] for rows in encoded]
+    random, known = np.random.default_rng(seed), Words()
+    encoded = [np.unique(np.append(tokens(text, known)[0], [0] * max(SPANS)), return_inverse=True) for text in texts]
+    frequency = np.zeros(ROWS, np.int64)
+    for numbers, _ in encoded:
+        frequency[np.unique(known.parts(numbers)[0])] += 1
+    familiar = frequency >= max(FAMILIAR_LEAST, FAMILIAR * len(encoded))
+    familiar[-1] = False  # what is not learned stays 0, like the ends of a text
     count = len(SPANS) * FILTERS
-    model = Classifier(random.normal(0, 0.1, (ROWS, WIDTH)), random.normal(0, 0.3, (WIDTH, sum(SPANS) * FILTERS)), np.full(count, 0.1), random.normal(0, 0.3, count), 0.0)
+    model = Classifier(np.zeros((ROWS, WIDTH)), random.normal(0, 0.3, (WIDTH, sum(SPANS) * FILTERS)), np.full(count, 0.1), random.normal(0, 0.3, count), 0.0)
     past = [np.full_like(x, 1e-3) for x in (model.embedding, model.filters, model.bias, model.weights)]
     balance = {1: 0.5 / max(np.mean(toxic), 1e-9), 0: 0.5 / max(1 - np.mean(toxic), 1e-9)}
     # The column blocks of each filter, and the word offsets that they look at.
@@ -111,16 +139,20 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) ->
     for epoch in range(epochs):
         rate = 0.1 / (1 + epoch)
         for i in random.permutation(len(encoded)):
-            rows = encoded[i]
-            best, where = model.answers(model.embedding[rows] @ model.filters)
+            numbers, order = encoded[i]
+            words = embed(model.embedding, *known.parts(numbers))
+            best, where = model.answers((words @ model.filters)[order])
             active = np.maximum(best, 0)
             error = balance[toxic[i]] * (1 / (1 + np.exp(-np.clip(active @ model.weights + model.offset, -30, 30))) - toxic[i])
             back = error * model.weights * (best > 0)
-            seen, steps = rows[where[unit] + ahead], back[unit]
-            to_filters = (model.embedding[seen] * steps[:, None]).T
-            touched, place = np.unique(seen, return_inverse=True)
+            seen, steps = order[where[unit] + ahead], back[unit]
+            to_filters = (words[seen] * steps[:, None]).T
+            rows, sizes = known.parts(numbers[seen])
+            to_words = model.filters[:, column].T * (steps / sizes)[:, None]
+            learned = familiar[rows]
+            touched, place = np.unique(rows[learned], return_inverse=True)
             to_rows = np.zeros((len(touched), WIDTH))
-            np.add.at(to_rows, place, model.filters[:, column].T * steps[:, None])
+            np.add.at(to_rows, place, np.repeat(to_words, sizes, axis=0)[learned])
             past[0][touched] += to_rows**2
             model.embedding[touched] -= rate * to_rows / np.sqrt(past[0][touched])
             past[1][:, column] += to_filters**2
@@ -129,7 +161,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) ->
                 sums += gradient**2
                 values -= rate * gradient / np.sqrt(sums)
             model.offset -= 0.1 * rate * error
-    model.embedding = model.embedding[shared]
+    model.embedding, model.filters = model.embedding.astype(np.float32), model.filters.astype(np.float32)
     return model
 
 
@@ -168,12 +200,13 @@ def score(docs: DataFrame, labels: DataFrame, training: Column, calibration: Col
     if len({row["toxic"] for row in rows}) < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     model = train([row["text"] for row in rows], [row["toxic"] for row in rows])
-    shared = docs.sparkSession.sparkContext.broadcast((model, (model.embedding @ model.filters).astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(ids: list, texts: list) -> dict[str, list]:
-        (model, table), words = shared.value, _Rows()
+        model, words = shared.value, Words()
         found = [tokens(text, words) for text in texts]
-        return {"doc_id": ids, "logit": [model.logit(rows, table) for rows, _ in found], "language": [language for _, language in found]}
+        table = model.table(words)
+        return {"doc_id": ids, "logit": [model.logit(numbers, table) for numbers, _ in found], "language": [language for _, language in found]}
 
     logits = stored(map_columns(docs.select("doc_id", "text"), "doc_id long, logit double, language string", compute))
     labelled = logits.join(known.where(calibration), "doc_id")
