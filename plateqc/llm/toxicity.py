@@ -29,8 +29,10 @@ ROWS, WIDTH, FILTERS, SPANS = 1 << 17, 16, 8, (1, 2, 3)
 SAMPLE, LONGEST = 2000, 50_000
 #: Letters in a run; the ends of a word count as one each.
 RUN = 4
-#: Share of the training documents that a word or run must be in, and their least number, to be learned.
-FAMILIAR, FAMILIAR_LEAST = 0.005, 3
+#: Training documents that a word or run must be in to be learned.
+FAMILIAR = 3
+#: Pull of embeddings towards 0, shared among the documents that a row is in: the rarer, the more evidence it needs.
+PULL = 3.0
 #: Scores from this one on are predicted toxic; calibration moves each language's threshold to it.
 CUTOFF = 0.7
 #: Languages with fewer calibration documents of either label share one threshold.
@@ -127,7 +129,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) ->
     frequency = np.zeros(ROWS, np.int64)
     for numbers, _ in encoded:
         frequency[np.unique(known.parts(numbers)[0])] += 1
-    familiar = frequency >= max(FAMILIAR_LEAST, FAMILIAR * len(encoded))
+    familiar = frequency >= FAMILIAR
     familiar[-1] = False  # what is not learned stays 0, like the ends of a text
     count = len(SPANS) * FILTERS
     model = Classifier(np.zeros((ROWS, WIDTH)), random.normal(0, 0.3, (WIDTH, sum(SPANS) * FILTERS)), np.full(count, 0.1), random.normal(0, 0.3, count), 0.0)
@@ -153,6 +155,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 0) ->
             touched, place = np.unique(rows[learned], return_inverse=True)
             to_rows = np.zeros((len(touched), WIDTH))
             np.add.at(to_rows, place, np.repeat(to_words, sizes, axis=0)[learned])
+            to_rows += PULL / frequency[touched, None] * model.embedding[touched]
             past[0][touched] += to_rows**2
             model.embedding[touched] -= rate * to_rows / np.sqrt(past[0][touched])
             past[1][:, column] += to_filters**2
