@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateqc.llm import mixing, packing, personal_data, quality, queries, simhash, text
 
@@ -34,7 +35,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents into training sequences; a document taken twice is never twice in one."""
-    return packing.pack(docs, queries.same_text(), queries.SEQUENCE_WORDS)
+    same_document = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"))  # one of the copies may be cut
+    return packing.pack(docs, same_document, queries.SEQUENCE_WORDS)
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 The token budget is split among domains by weight, then among each domain's languages, then among each language's
 sources. A branch that has too few tokens is filled up, and what it leaves goes to its siblings by their weights;
 only a branch that is full as a whole passes a shortage on to its parent's siblings. A source with a budget of more
-than all its tokens is repeated: whole epochs first, then the first part of a seeded order of its documents.
+than all its tokens is repeated: whole epochs first, then the first words of a seeded order of its documents.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateqc.llm.text import stored, word_list
+from plateqc.llm.text import WHITE_SPACE, stored, word_list
 
 TREE = ("domain", "lang", "source")
 
@@ -64,17 +64,18 @@ def plan(leaves: DataFrame, weights: dict[str, dict[str, float]], budget_share:
 
 
 def mix(docs: DataFrame, domain: Column, weights: dict[str, dict[str, float]], budget_share: float = 1.0, max_epochs: int = 2, seed: int = 42) -> DataFrame:
-    """doc_id, domain, lang, source, n_tokens (words) and copies: how often each document is taken, 0 for not.
+    """doc_id, domain, lang, source, n_tokens (words), copies: how often each document is taken whole, and part_words: how
+    many of its first words are taken once more.
 
-    Documents of a source are taken whole. Its last epoch is the longest start of the seeded order that fits what
-    whole epochs leave of its target, so a source falls short by less than one document. Null names form a group of
+    What whole epochs leave of a source's target is taken from the start of the seeded order, up to the very word, so
+    the last document there is cut. Rows with the same id are cut in proportion. Null names form a group of
     their own; a null text has no words and is taken as often as whole epochs are; repeated rows are taken alike.
     """
     name = lambda c: F.coalesce(c, F.lit("")).alias
     sized = stored(docs.select("doc_id", name(domain)("domain"), name(F.col("lang"))("lang"), name(F.col("source"))("source"), F.size(word_list(F.col("text"))).cast("long").alias("n_tokens")))
     leaves = sized.groupBy(*TREE).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    epochs = F.floor(F.col("target") / F.col("tokens") + F.lit(1e-9))
-    planned = stored(plan(leaves, weights, budget_share, max_epochs).select(*TREE, epochs.alias("epochs"), (F.col("target") - epochs * F.col("tokens")).alias("rest")))
+    words = F.round("target").cast("long")
+    planned = stored(plan(leaves, weights, budget_share, max_epochs).select(*TREE, F.floor(words / F.col("tokens")).alias("epochs"), (words % F.col("tokens")).alias("rest")))
     few = planned.count() <= BROADCAST_LEAVES
     small = F.broadcast if few else lambda rows: rows
 
@@ -86,17 +87,30 @@ def mix(docs: DataFrame, domain: Column, weights: dict[str, dict[str, float]], b
     passed = slices.where((F.col("until") > F.col("rest")) & (F.col("until") - F.col("tokens") <= F.col("rest"))).groupBy(*TREE).agg(F.min("slice").alias("slice"), F.min(F.col("rest") - F.col("until") + F.col("tokens")).alias("room"))
     passed = stored(passed)
     inside = ordered.join(small(passed), [*TREE, "slice"])
-    within = F.sum("n_tokens").over(Window.partitionBy(*TREE).orderBy("place"))
-    last = inside.withColumn("within", within).where("within <= room").groupBy(*TREE).agg(F.max("place").alias("place"))
-    start = F.call_function("shiftleft", F.col("slice").cast("long"), F.lit(63 - SLICE_BITS))
-    ends = passed.join(last, list(TREE), "left").select(*TREE, F.coalesce("place", start - 1).alias("last_place"))
-    taken = F.coalesce("epochs", F.lit(0)) + F.when(F.col("place") <= F.col("last_place"), 1).otherwise(0)
-    return ordered.join(small(ends), list(TREE), "left").select("doc_id", *TREE, "n_tokens", taken.cast("int").alias("copies"))
+    source = Window.partitionBy(*TREE)
+    inside = inside.withColumn("within", F.sum("n_tokens").over(source.orderBy("place"))).withColumn("same_place", F.sum("n_tokens").over(Window.partitionBy(*TREE, "place")))
+    last = F.struct(F.col("place").alias("last_place"), (F.col("room") - F.col("within") + F.col("same_place")).alias("last_words"), "same_place")
+    ends = inside.where("within > room").groupBy(*TREE).agg(F.min(last).alias("last")).select(*TREE, "last.*")
+    copies = F.coalesce("epochs", F.lit(0)) + F.when(F.col("place") < F.col("last_place"), 1).otherwise(0)
+    part = F.when(F.col("place") == F.col("last_place"), F.expr("n_tokens * last_words div same_place")).otherwise(0)
+    return ordered.join(small(ends), list(TREE), "left").select("doc_id", *TREE, "n_tokens", copies.cast("int").alias("copies"), part.alias("part_words"))
 
 
 def mixed(docs: DataFrame, domain: Column, weights: dict[str, dict[str, float]], budget_share: float = 1.0, max_epochs: int = 2, seed: int = 42) -> DataFrame:
-    """docs with each row repeated as often as mix() takes it, and left out where it doesn't."""
-    taken = mix(docs, domain, weights, budget_share, max_epochs, seed).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    rows = docs.select(docs["doc_id"].alias("row_id"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    joined = rows.join(taken, F.col("row_id").eqNullSafe(F.col("taken_id")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select("row.*")
+    """docs with each row repeated as often as mix() takes it, left out where it doesn't, and cut where it takes a part."""
+    keys = ["doc_id", *TREE, "n_tokens"]  # rows that agree in these are taken alike
+    taken = mix(docs, domain, weights, budget_share, max_epochs, seed).where("copies > 0 or part_words > 0").groupBy(*keys).agg(F.max("copies").alias("copies"), F.max("part_words").alias("part_words"))
+    taken = taken.select(*(F.col(k).alias(f"taken_{k}") for k in keys), "copies", "part_words")
+    name = lambda c: F.coalesce(c, F.lit(""))
+    values = (docs["doc_id"], name(domain), name(docs["lang"]), name(docs["source"]), F.size(word_list(docs["text"])).cast("long"))
+    rows = docs.select(*(v.alias(f"row_{k}") for k, v in zip(keys, values, strict=True)), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(f"row_{k}").eqNullSafe(F.col(f"taken_{k}"))
+    times = F.col("copies") + F.when(F.col("part_words") > 0, 1).otherwise(0)
+    repeated = rows.join(taken, same).select("row", "copies", "part_words", F.explode(F.sequence(F.lit(1), times)).alias("time"))
+    # Each piece is a word with the white space before it.
+    pieces = F.split("row.text", f"(?<={WHITE_SPACE[:-1].replace('[', '[^')})(?={WHITE_SPACE[:-1]})")
+    start = F.array_join(F.slice(pieces, F.lit(1), F.col("part_words").cast("int")), "")
+    text = F.when(F.col("time") > F.col("copies"), start).otherwise(F.col("row.text"))
+    return repeated.select(F.col("row").withField("text", text).alias("row")).select("row.*")
