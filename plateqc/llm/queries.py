@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateqc.llm import language_model, licenses, mixing, neighbours, packing, personal_data, quality, repeats, simhash, toxicity
+from plateqc.llm import language_model, licenses, minhash, mixing, neighbours, packing, personal_data, quality, repeats, simhash, toxicity
 
 #: Tokens wanted of each domain and language; sources of a language weigh the same.
 MIXTURE = {"domain": {"web": 0.6, "curated": 0.4}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
@@ -86,3 +86,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences without two copies of a text in one."""
     return packing.pack(table(spark, folder, "documents"), same_text(), SEQUENCE_WORDS)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of documents that share four fifths of their shingles, and whether it is kept."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
