@@ -75,8 +75,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     for end, (anchor, size) in _anchors().iter(text):
         at = end - size + 1
         if anchor == "digit":
-            if at and text[at - 1] in "0123456789" and at > max(free["ip"], free["card"]):
-                continue  # within a number that was tried at its first digit
+            if at and text[at - 1] in "0123456789":
+                continue  # matches take whole runs of digits, so the first digit has decided for the others
             if at >= free["ip"] and (m := _IP.match(text, at)):
                 take("ip", *m.span(), all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in m.groups()))
             if at >= free["card"] and (m := _CARD.match(text, at)):

@@ -8,6 +8,7 @@ bound, that it rejects at most a small share of good documents there. Everything
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,30 +25,31 @@ CUTOFFS = {
 }
 
 
-def _repeated_words(words: Column) -> Column:
+#: Up to so many words, a window's hash gives its low bits to the position; 51 bits still tell windows apart.
+SHORT = 1 << 12
+
+
+def _repeated_words(words: Column, short: int = SHORT) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
-    A window is a 64-bit hash whose low bits give way to its position, so one sort of plain numbers brings equal
-    windows together and keeps where they stand.
+    Sorted by 64-bit hash, equal windows stand together. In all but very long texts, hash and position share one
+    number, which sorts faster; there, `short` limits the number of words.
     """
+    none, greatest, low = F.lit(0).cast("long"), (1 << 63) - 1, short - 1
 
-    none, greatest = F.lit(0).cast("long"), (1 << 63) - 1
+    def covered(windows: Column, same: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
+        like = lambda windows, step: F.filter(windows, lambda x, i: same(x, F.get(windows, i + step)))
+        steps = lambda p: F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
+        total = lambda found: F.aggregate(let(F.sort_array(F.transform(found, place)), steps), none, lambda total, step: total + step)
+        both = lambda s: let(like(s, 1), lambda first: F.when(F.size(first) > 0, total(F.array_union(first, like(s, -1)))).otherwise(none))
+        return let(F.sort_array(windows), both)
 
     def count(words: Column) -> Column:
-        def windows(width: Column) -> Column:  # width: a power of two above the number of words
-            window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-            return F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: window(i).bitwiseAND(greatest - width + 1).bitwiseOR(i.cast("long")))
-
-        def covered(width: Column) -> Column:
-            like = lambda windows, step: F.filter(windows, lambda x, i: x.bitwiseXOR(F.get(windows, i + step)) < width)
-            steps = lambda p: F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
-            places = lambda found: F.sort_array(F.transform(found, lambda x: x.bitwiseAND(width - 1)))
-            total = lambda found: F.aggregate(let(places(found), steps), none, lambda total, step: total + step)
-            both = lambda s: let(like(s, 1), lambda first: F.when(F.size(first) > 0, total(F.array_union(first, like(s, -1)))).otherwise(none))
-            return let(F.sort_array(windows(width)), both)
-
-        width = F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(F.size(words) + F.lit(1))).cast("int"))
-        return F.when(F.size(words) > 3, let(width, covered)).otherwise(none)
+        window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        windows = lambda form: F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: form(window(i), i.cast("long")))
+        one = covered(windows(lambda x, i: x.bitwiseAND(greatest - low).bitwiseOR(i)), lambda x, y: x.bitwiseXOR(y) <= low, lambda x: x.bitwiseAND(low))
+        two = covered(windows(lambda x, i: F.struct(x.alias("hash"), i.alias("at"))), lambda x, y: x["hash"] == y["hash"], lambda x: x["at"])
+        return F.when(F.size(words) <= 3, none).when(F.size(words) <= short, one).otherwise(two)
 
     return let(words, count)
 
