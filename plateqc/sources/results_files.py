@@ -39,7 +39,7 @@ def read_results(spark: SparkSession, paths: list[str], columns: dict[str, str])
         ))
     if csv:
         rows, rejects = read_headed_csv(
-            spark, csv, columns, "*.csv", recursive=False, min_header_names=2, missing_as_null=True
+            spark, csv, columns, "*.csv", recursive=False, missing_as_null=True
         )
         frames.append(rows.select(F.substring_index("source_file", "/", -1).alias("results_file"), *columns))
     if not frames:

@@ -205,6 +205,46 @@ def test_wide_results_with_missing_columns_and_bad_values(spark, scratch):
     assert [(r.source_file.rsplit("/")[-1], r.reason) for r in rejects.collect()] == [("bad.csv", "bad_value:Rate")]
 
 
+def test_one_bad_line_rejects_its_own_file_only(spark, scratch):
+    rows = plate_dicts(Plate().sensor(wells=3))
+    names = ["good", "bad", "tall", "named 50% a+b ü#1"]
+    for name in names:
+        write_csv(f"{scratch}/in/{name}_proc.csv", COLUMNS, rows * (400 if name == "tall" else 1))
+    with open(f"{scratch}/in/bad_proc.csv", "a") as fh:
+        fh.write("x" + "," * 100_000 + "\n")
+    found, rejects = read_measurement_files(spark, [f"{scratch}/in"])
+    counts = {r.source_file: r["count"] for r in found.groupBy("source_file").count().collect()}
+    path = lambda name: f"file:{scratch}/in/{name}_proc.csv"
+    assert counts == {path("good"): 3, path("tall"): 1200, path(names[3]): 3}
+    assert [tuple(r) for r in rejects.collect()] == [(path("bad"), "bad_line")]
+
+
+def test_large_files_are_read_line_by_line(spark, scratch, monkeypatch):
+    from plateqc.sources import measurement_files
+
+    plate = Plate().sensor(wells=40)
+    write_csv(f"{scratch}/a_proc.csv", COLUMNS[::-1], plate_dicts(plate))
+    whole = read_measurement_files(spark, [scratch])[0].orderBy("row_ord").drop("row_ord").collect()
+    monkeypatch.setattr(measurement_files, "WHOLE_TEXT_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        split = read_measurement_files(spark, [scratch])[0].orderBy("row_ord").drop("row_ord").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert split == whole and len(whole) == 40
+
+
+def test_cells_of_quoted_lines(spark):
+    from plateqc.sources.measurement_files import cells
+
+    lines = {
+        ',"C5,C6,D5,D6",,x': ["", "C5,C6,D5,D6", "", "x"], '"a ""b"" c",': ['a "b" c', ""], r'"a \"b\"",2': ['a "b"', "2"],
+        "a,b,,": ["a", "b", "", ""], "": [""], '5" pipe,"open': ['5" pipe', ""],
+    }
+    got = spark.createDataFrame([(k,) for k in lines], "line string").select("line", cells(F.col("line")).alias("cells"))
+    assert {r.line: r.cells for r in got.collect()} == lines
+
+
 def test_hidden_folders_are_found_at_any_depth(spark, scratch):
     from pathlib import Path
 
