@@ -250,7 +250,7 @@ class LotRelease:
         lab = labels.select(
             F.col("channel").alias("label_channel"), "well_label", "sensor_label", "batch_label", "cv_label"
         )
-        rows = grouped.join(F.broadcast(lab), F.col("channel") == F.col("label_channel"), "left")
+        rows = grouped.join(lab, F.col("channel") == F.col("label_channel"), "left")
         analyte_row = F.struct(
             F.lit(1).alias("row"), F.col("analyte").alias("parameter"), F.coalesce("well_label", na).alias("specification"),
             na.alias("value"), na.alias("result"), na.alias("batch_specification"), na.alias("batch_value"),
@@ -501,6 +501,64 @@ def printed_sensor_lines(sensor_rows: DataFrame) -> DataFrame:
     )
 
 
+# Where the per-well results layout keeps what a lot is judged on; {} stands for the channel.
+RESULT_COLUMNS = {
+    "well_result": ("{} Well Performance Result", "string"),
+    "well_pass_rate": ("{} Well Pass Rate", "double"),
+    "sensor_performance_result": ("{} Sensor Performance Result", "string"),
+    "sensor_pass_rate": ("{} Sensor Pass Rate", "double"),
+    "batch_performance_result": ("{} Batch Performance Result", "string"),
+    "sensor_cv": ("{} Sensor CV", "double"),
+    "sensor_uniformity_result": ("{} Sensor Uniformity Result", "string"),
+    "batch_uniformity_pass_rate": ("{} Batch Uniformity Pass Rate", "double"),
+}
+LOT_COLUMNS = {"batch_id": "string", "sensor_num": "string", "Well": "string"}
+BATCH_COLUMNS = {"batch_uniformity_result": "Batch Uniformity Result", "batch_disposition": "Batch Disposition"}
+
+
+def results_layout() -> dict[str, str]:
+    """The columns of a results file that the lot report reads, with their types."""
+    judged = {name.format(channel): kind for channel, _ in LOT_CHANNELS for name, kind in RESULT_COLUMNS.values()}
+    return LOT_COLUMNS | judged | {name: "string" for name in BATCH_COLUMNS.values()}
+
+
+def rows_of_results(results: DataFrame) -> DataFrame:
+    """Lot rows, one per well and gating channel, of wide per-well results with their area, test_date and results_file.
+
+    Verdict text that only says that there is none (empty, 'nan', 'None') becomes null; other text stays as it is. A
+    channel without any value gives no row, but a well without any channel keeps one, so that its sensor counts."""
+
+    def value(name: str, kind: str) -> F.Column:
+        column = F.col(f"`{name}`")
+        return F.when(~column.isin("", "nan", "None"), column) if kind == "string" else column
+
+    def entry(channel: str) -> F.Column:
+        values = {field: value(name.format(channel), kind) for field, (name, kind) in RESULT_COLUMNS.items()}
+        filled = F.coalesce(*[v.cast("string") for v in values.values()]).isNotNull()
+        return F.when(filled, F.struct(F.lit(channel).alias("channel"), *[v.alias(field) for field, v in values.items()]))
+
+    batch = [value(name, "string").alias(field) for field, name in BATCH_COLUMNS.items()]
+    channels = F.array_compact(F.array(*[entry(channel) for channel, _ in LOT_CHANNELS]))
+    return results.select("area", "test_date", "results_file", *LOT_COLUMNS, *batch, F.inline_outer(channels))
+
+
+def lot_verdicts(lot_results: DataFrame) -> DataFrame:
+    """One record per lot: the results file that stands for it, its sensors by analyte, the failed channels and the verdict."""
+    catalog, release = catalog_release(lot_results)
+    sensors = release.sensor_counts.groupBy(*LOT_KEY).agg(*[
+        F.sum(F.when(F.col("prefix") == analyte, F.col("sensors"))).alias(f"{analyte.lower()}_sensors") for analyte in ("SO2", "NH3")
+    ])
+    failed = release.channel_verdicts.groupBy(*LOT_KEY).agg(
+        F.array_sort(F.collect_list(F.when(F.col("result") == "FAIL", F.col("channel")))).alias("failed_channels")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return catalog.join(sensors, LOT_KEY, "left").join(failed, LOT_KEY).select(
+        *LOT_KEY, F.col("chosen_file").alias("results_file"), F.col("test_date").alias("analysis_date"),
+        count("so2_sensors"), count("nh3_sensors"), "failed_channels",
+        F.when(F.size("failed_channels") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("disposition"),
+    )
+
+
 def fresh_lot_release(results: DataFrame, release: DataFrame) -> DataFrame:
     """The lot rule on the processor's own per-well results, beside the batch verdict.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,10 @@ def study_family_counts(study_readings: DataFrame) -> DataFrame:
     return study_readings.groupBy(family(F.col("system_name")).alias("family")).agg(F.count("*").alias("rows"))
 
 
-def study_gating_readings(study_readings: DataFrame) -> DataFrame:
-    """Readings entering the variance model: gating channels of their analyte, centre wells for Legacy."""
+def study_gating_readings(study_readings: DataFrame, *more: F.Column) -> DataFrame:
+    """Readings entering the variance model: gating channels of their analyte, centre wells for Legacy.
+
+    ``more`` are further columns to keep."""
     canonical = F.lit(None).cast("string")
     ch = F.lower(F.col("channel"))
     an = F.upper(F.col("analyte"))
@@ -76,9 +80,44 @@ def study_gating_readings(study_readings: DataFrame) -> DataFrame:
         "sensor_id",
         "well_id",
         "pct_change",
+        *more,
     )
 
 
+def system_offsets(study_readings: DataFrame, reference: str = "stonehenge") -> DataFrame:
+    """Per channel and imaging system, how much higher it reads than the reference system on the same true batches.
+
+    Each system's mean of a true batch is explained as a level of the batch plus an offset of the system, with least
+    squares. The levels drop out of the equations, so only sums per pair of systems remain, which Spark adds up over all
+    batches; there are as few of them as there are systems. Systems that no chain of shared batches links to the
+    reference have no offset."""
+    gating = study_gating_readings(study_readings, F.lower("system_name").alias("system"))
+    sensors = gating.groupBy("channel", "system", "batch_id", "sensor_id").agg(F.avg("pct_change").alias("mean")).where("mean is not null")
+    means = sensors.groupBy("channel", "system", true_batch(F.col("batch_id")).alias("true_batch")).agg(F.avg("mean").alias("y"))
+    batches = means.groupBy("channel", "true_batch").agg(F.collect_list(F.struct("system", "y")).alias("read"), F.avg("y").alias("level"))
+    pairs = batches.select("channel", "level", F.size("read").alias("n"), "read", F.explode("read").alias("one")).select("*", F.explode("read").alias("other"))
+    same = F.col("one.system") == F.col("other.system")
+    sums = pairs.groupBy("channel", F.col("one.system").alias("one"), F.col("other.system").alias("other")).agg(
+        F.sum(F.when(same, 1.0).otherwise(0.0) - 1.0 / F.col("n")).alias("weight"),
+        F.sum(F.when(same, F.col("one.y") - F.col("level"))).alias("above"), F.count("*").alias("shared"),
+    )
+
+    def solve(part: pd.DataFrame) -> pd.DataFrame:
+        weight = part.pivot(index="one", columns="other", values="weight").fillna(0.0)
+        own = part[part["one"] == part["other"]].set_index("one")
+        linked, found = set(), {reference} & set(weight.index)
+        while found - linked:
+            linked |= found
+            found = {s for s in weight.index if (weight.loc[s, sorted(linked)] != 0).any()} | linked
+        free = sorted(linked - {reference})
+        offsets = dict(zip(free, np.linalg.solve(weight.loc[free, free], own.loc[free, "above"]), strict=True)) if free else {}
+        offsets |= {reference: 0.0} if linked else {}
+        rows = [(part["channel"].iloc[0], s, int(own.loc[s, "shared"]), offsets.get(s)) for s in weight.index]
+        return pd.DataFrame(rows, columns=["channel", "system", "true_batches", "offset"])
+
+    return sums.groupBy("channel").applyInPandas(solve, "channel string, system string, true_batches long, offset double")
+
+
 def study_sensor_stats(gating: DataFrame) -> DataFrame:
     return gating.groupBy("channel", "family", "batch_id", "sensor_id").agg(
         F.count("pct_change").alias("n"),

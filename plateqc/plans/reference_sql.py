@@ -585,8 +585,9 @@ ARCHIVE_BACKFILL_SQL = PROCESSOR_CTES + """, tags AS (
 SELECT r.source_file, r.batch_id, t.tag, r.perf_rate, r.unif_rate, r.disposition
 FROM release r JOIN tags t USING (source_file)"""
 
-RESULTS_WRITE_STATUS_SQL = PROCESSOR_CTES + """SELECT DISTINCT source_file, 'created' AS status FROM measurements
-WHERE source_file NOT IN (SELECT source_file FROM bad)"""
+RESULTS_WRITE_STATUS_SQL = PROCESSOR_CTES + """SELECT source_file,
+  CASE WHEN min(arrived_at) < TIMESTAMP '2025-01-01' THEN 'exists_kept' ELSE 'created' END AS status
+FROM measurements WHERE source_file NOT IN (SELECT source_file FROM bad) GROUP BY source_file"""
 
 HOT_BATCH_PROFILE_SQL = PROCESSOR_CTES + _FILES + """, hot AS (
   SELECT batch_id FROM (

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from plateqc.operators import landing as L
 from plateqc.operators import lots as LO
 from plateqc.operators import monitoring as M
+from plateqc.operators import planning as PL
 from plateqc.operators import specs as SP
 from plateqc.operators.quarantine import is_analysed_row
-from plateqc.operators.variance import VarianceStudy, study_family_counts as _family_counts
+from plateqc.operators.variance import VarianceStudy, study_family_counts as _family_counts, system_offsets
 from plateqc.functions.expressions import system_name, true_batch
 from plateqc.plans.jobs import release_fresh_lots, study_fresh_results
 from plateqc.plans.processor import PlateJudgement
@@ -25,6 +26,10 @@ from plateqc.sources.results_store import new_run_folder
 from plateqc.sources.tables import read_table
 
 
+# 2025-01-01 00:00 UTC in microseconds.
+FIRST_ARRIVAL_OF_RUN = 1_735_689_600_000_000
+
+
 def judgement(spark: SparkSession, tables_dir: str, materialize: bool = False) -> PlateJudgement:
     return PlateJudgement(
         spark,
@@ -173,6 +178,18 @@ def spec_revision_impact(
     )
 
 
+def spec_limit_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each channel's limit is from turning a batch's performance verdict."""
+    j = judgement(spark, tables_dir)
+    return PL.spec_limit_margins(j.readings_all_files, j.sensors, j.batch_release, j.sheet)
+
+
+def smaller_test_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often fewer sensors per batch would have given another verdict."""
+    j = judgement(spark, tables_dir)
+    return PL.smaller_test_risk(j.sensor_verdict_summary, j.batch_release, j.sheet)
+
+
 def results_lot_release(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lot rule on freshly written per-well results; ``output_dir`` takes them, by default a new shared folder."""
     return release_fresh_lots(
@@ -272,13 +289,14 @@ def results_write_status(
 ) -> DataFrame:
     """Whether each judged file's results would be created, overwritten or kept.
 
-    ``existing`` lists the ``source_file`` values whose results already exist
-    (none by default).
+    ``existing`` lists the ``source_file`` values whose results already exist, by default those of files that arrived
+    before 2025, as if an earlier run had written them.
     """
     j = judgement(spark, tables_dir)
     files = j.measurements.select("source_file").distinct().join(j.quarantined, "source_file", "left_anti")
     if existing is None:
-        existing = spark.createDataFrame([], "source_file string")
+        arrived = j.measurements.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
+        existing = arrived.where(F.unix_micros("arrived_at") < FIRST_ARRIVAL_OF_RUN)
     marked = files.join(existing.select("source_file").distinct().withColumn("exists", F.lit(True)), "source_file", "left")
     status = (
         F.when(F.col("exists").isNull(), F.lit("created"))
@@ -424,6 +442,17 @@ def variance_summary_run(spark: SparkSession, tables_dir: str, generated_at_utc:
     return _study(spark, tables_dir).summary(stamp)
 
 
+def release_risk_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a batch passes on each instrument family and on both, by the variance study."""
+    sheet = SP.load_spec_sheet(read_table(spark, tables_dir, "channel_specs"))
+    return PL.release_risk(variance_summary_run(spark, tables_dir), sheet)
+
+
+def imaging_system_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much higher each imaging system reads than the reference system on the same true batches."""
+    return system_offsets(read_table(spark, tables_dir, "study_readings"))
+
+
 def results_variance_run(
     spark: SparkSession, tables_dir: str, generated_at_utc: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
