@@ -25,6 +25,9 @@ from plateqc.operators.specs import SpecSheet, load_spec_sheet
 
 SENSOR_CATALOG_COLUMNS = R.SENSOR_KEY + ["run_date", "sensor_print_date", "analyte", "run_num", "sensor_num"]
 
+# Quarantined files up to which their names are sent to all executors: some ten megabytes of paths.
+SHORT_LIST = 100_000
+
 
 class PlateJudgement:
     """All processor tables for one measurement table and one validated spec sheet."""
@@ -67,9 +70,21 @@ class PlateJudgement:
         return R.drop_files(df, self.quarantined)
 
     # readings
+    @cached_property
+    def readable(self) -> DataFrame:
+        """The measurements, in jobs that store their readings without those of quarantined files.
+
+        The list of these files is stored first. Only if it is short do their rows go before any shuffle."""
+        if not self.materialize:
+            return self.measurements
+        self.quarantined = self._cut(self.quarantined)
+        if self.quarantined.count() > SHORT_LIST:
+            return self.measurements
+        return self.measurements.join(F.broadcast(self.quarantined), "source_file", "left_anti")
+
     @cached_property
     def readings_all_files(self) -> DataFrame:
-        return self._cut(R.judged_readings(self.spark, self.measurements, self.sheet))
+        return self._cut(R.judged_readings(self.spark, self.readable, self.sheet))
 
     @cached_property
     def clean_readings(self) -> DataFrame:

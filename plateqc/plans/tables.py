@@ -151,14 +151,14 @@ def batch_system_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_results_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-well results table: one row per judged well, 218 named columns plus the source file."""
-    return judgement(spark, tables_dir).wide_results
+    return judgement(spark, tables_dir, materialize=True).wide_results
 
 
 def unpivot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide results turned back into long readings per channel."""
     from plateqc.operators.wide import unpivot_results as unpivot
 
-    return unpivot(judgement(spark, tables_dir).wide_results)
+    return unpivot(judgement(spark, tables_dir, materialize=True).wide_results)
 
 
 def spec_revision_impact(

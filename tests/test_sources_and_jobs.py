@@ -109,6 +109,27 @@ def test_variance_summary_file(spark, scratch):
     assert g["mu_P"] == "" and g["generated_at_utc"] == "2025-01-02T00:00:00Z"
 
 
+def test_variance_summary_counts_what_it_leaves_out(spark, scratch):
+    from pyspark.sql import Observation
+
+    rows = rows_for([("20250101A", 10), ("20250102A", 14)], "Stonehenge") + rows_for([("20250103A", 5)], "Parthenon")
+    left_out = Observation()
+    write_variance_summary(spark.createDataFrame(rows, STUDY_SCHEMA), f"{scratch}/summary", "now", left_out)
+    assert left_out.get == {"readings": len(rows), "other_systems": len(rows) // 3}
+
+
+def test_small_results_have_one_file_per_source(spark, scratch):
+    from plateqc.sources.results_store import write_results
+
+    wells = spark.range(0, 4000, 1, 16).select((F.col("id") % 5).cast("string").alias("source_file"), F.col("id").alias("well"))
+    write_results(wells, f"{scratch}/out", sort_columns=("well",))
+    folders = [f"{scratch}/out/{d}" for d in os.listdir(f"{scratch}/out") if d.startswith("source_id=")]
+    files = [[f for f in os.listdir(d) if f.endswith(".parquet")] for d in folders]
+    assert [len(f) for f in files] == [1] * 5
+    order = [r.well for r in spark.read.parquet(f"{folders[0]}/{files[0][0]}").collect()]
+    assert order == sorted(order) and len(order) == 800
+
+
 REQUEST_SCHEMA = "request_id long, requested_at timestamp, operator_name string, area string, lots array<string>, " \
                  "test_dates array<string>"
 
