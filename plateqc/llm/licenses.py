@@ -24,21 +24,50 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Further notices; their wording is that of the licenses' own texts and recommended headers.
+#: The texts of short licenses and the recommended notices of long ones. Names of holders may be anything.
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files <<any 0 4>> to deal in the software without restriction"),
-    ("mit", "spdx license identifier mit"),
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files <<optional>>(the "Software")<<end>>, to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
+        the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice <<optional>>(including the next
+        paragraph)<<end>> shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
+        PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<any 1 12>> BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+        OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""),
+    ("isc", """Permission to use, copy, modify, <<optional>>and/or<<end>> <<optional>>and<<end>> distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice
+        appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<any 1 12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS"""),
+    *((label, f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: <<optional>>1<<end>> Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. <<optional>>2<<end>> Redistributions in
+        binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution. {third} THIS SOFTWARE IS PROVIDED BY
+        <<any 1 12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED""") for label, third in (
+        ("bsd-2", ""),
+        ("bsd-3", """<<optional>>3<<end>> Neither the name of <<any 1 12>> nor the names of its contributors may be used to endorse
+            or promote products derived from this software without specific prior written permission."""),
+    )),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("apache-2", "licensed under the apache license <<optional>>version<<end>> 2 <<optional>>0<<end>>"),
-    ("apache-2", "spdx license identifier apache 2 0"),
-    ("gpl", "gnu <<optional>>lesser<<end>> <<optional>>affero<<end>> general public license"),
+    ("gpl", "gnu general public license"),
     ("gpl-2", "gnu general public license <<any 0 8>> version 2"),
     ("gpl-3", "gnu general public license <<any 0 8>> version 3"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("lgpl", "gnu lesser general public license"),
+    ("lgpl", "gnu library general public license"),
+    ("agpl", "gnu affero general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license <<optional>>v<<end>> <<optional>>version<<end>> 2 0"),
-    ("cc-by-nc", "creative commons attribution noncommercial <<optional>>sharealike<<end>> <<any 0 3>> license"),
-    ("cc-by-nc", "creative commons attribution non commercial <<optional>>share alike<<end>> <<any 0 3>> license"),
-    ("cc-by", "creative commons attribution <<optional>>4 0<<end>> <<optional>>international<<end>> license"),
+    *((label, f"creative commons attribution {terms} <<optional>>4 0<<end>> <<optional>>3 0<<end>> <<optional>>international<<end>> <<optional>>unported<<end>> <<optional>>public<<end>> license") for label, terms in (
+        ("cc-by", ""), ("cc-by-sa", "sharealike"), ("cc-by-sa", "share alike"), ("cc-by-nd", "noderivatives"), ("cc-by-nd", "no derivatives"),
+        ("cc-by-nc", "noncommercial"), ("cc-by-nc", "non commercial"), ("cc-by-nc-sa", "noncommercial sharealike"),
+        ("cc-by-nc-sa", "non commercial share alike"), ("cc-by-nc-nd", "noncommercial noderivatives"), ("cc-by-nc-nd", "non commercial no derivatives"),
+    )),
     ("cc0", "cc0 1 0 universal"),
+    ("mit", "spdx license identifier mit"),
+    ("apache-2", "spdx license identifier apache 2 0"),
     ("all-rights-reserved", "all rights reserved"),
 )
 
@@ -65,7 +94,7 @@ class Automaton:
         at = self.step()
         self.starts.append(at)
         openings, mandatory = [], 0
-        for token in re.findall(r"<<[^>]*>>|[^\s<]+", template):
+        for token in re.findall(r"<<[^>]*>>|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", template.lower()):
             if token == "<<optional>>":
                 openings.append(at)
             elif token == "<<end>>":
