@@ -1,14 +1,16 @@
 """Quality rules whose cutoffs come with a statistical guarantee.
 
 Every document gets a few measures that grow with junk (symbols, capitals, repeated lines and phrases, odd word
-lengths). A cutoff on a measure is only used in a language if labelled good documents prove, by an exact binomial
-bound, that it rejects at most a small share of good documents there. Everything is built-in Spark SQL functions.
+lengths). Cutoffs on the measures are only used in a language if labelled good documents prove, by an exact binomial
+bound, that together they reject at most a small share of good documents there. Everything is built-in Spark SQL functions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,39 +118,52 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.least(F.lit(1.0), first * ratio))
 
 
-def fit_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = 0.03, confidence: float = 0.95) -> DataFrame:
-    """Per stratum (language), the tightest proven cutoff of each measure, null where none is proven.
+def _path() -> list[dict[str, float]]:
+    """Sets of cutoffs, each a little tighter than the one before: one measure after the other, in the order of CUTOFFS."""
+    at = {name: tried[0] for name, tried in CUTOFFS.items()}
+    return [dict(at)] + [dict(at := at | {name: cutoff}) for name, tried in CUTOFFS.items() for cutoff in tried[1:]]
 
-    With the given confidence over all strata and measures together, the rules reject at most the share risk of a
-    stratum's good documents. Each measure gets an equal part of the risk. Strata and measures share the error by
-    Bonferroni; the cutoffs of one measure are tested from the loosest on and stop at the first failure, which
-    needs no further correction. labels: doc_id, quality (1 good); a document with both labels counts as not good.
-    A stratum is returned only if it has a proven cutoff, so the table has fewer rows than there are hundreds of
-    labelled documents.
+
+def _base_failed(m: Column) -> Column:
+    """Fewer than 50 words, or over half of the words in repeated three-word windows."""
+    return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+
+
+def fit_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = 0.015, confidence: float = 0.95) -> DataFrame:
+    """Per stratum (language), the cutoff of each measure; only strata with proven cutoffs are returned.
+
+    With the given confidence over all strata together, the cutoffs reject at most the share `risk` of a stratum's good
+    documents that pass the base rules. Whole sets of cutoffs are tested, from the loosest on; each rejects all that the
+    one before does, so testing stops at the first that isn't proven and needs no correction for the number of sets. The
+    strata share the error by Bonferroni. About 300 good labels prove a set that rejects none of them. Of the proven
+    sets, the one that best tells bad documents from good ones is taken. labels: doc_id, quality (1 good); a document
+    with both labels counts as bad.
     """
-    part = risk / len(CUTOFFS)
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    rows = measures.join(good, "doc_id")
-    above = [F.count_if(F.col("measures")[name] > cutoff).alias(f"{name}_{i}") for name, tried in CUTOFFS.items() for i, cutoff in enumerate(tried)]
-    counts = rows.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    tests = F.count("*").over(Window.partitionBy(F.lit(0))) * len(CUTOFFS)
-    tried = F.array(*(F.struct(F.lit(name).alias("measure"), F.lit(cutoff).alias("cutoff"), F.col(f"{name}_{i}").alias("rejected")) for name, tried in CUTOFFS.items() for i, cutoff in enumerate(tried)))
-    tested = counts.withColumn("level", (1 - confidence) / tests).select("stratum", "n", "level", F.inline(tried))
-    # A tighter cutoff rejects no fewer documents, so those that pass are the loosest ones up to the first failure.
-    proven = tested.where(binomial_tail(F.col("rejected"), F.col("n"), part) <= F.col("level"))
-    return proven.groupBy("stratum").agg(*(F.min(F.when(F.col("measure") == name, F.col("cutoff"))).alias(name) for name in CUTOFFS))
+    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    m, good, bad = F.col("measures"), F.col("quality") == 1, F.col("quality") == 0
+    path = _path()
+    over = [reduce(or_, (m[name] > cutoff for name, cutoff in cutoffs.items())) for cutoffs in path]
+    rejected = [F.count_if(kind & o).alias(f"{name}_{i}") for i, o in enumerate(over) for name, kind in (("good", good), ("bad", bad))]
+    counts = measures.where(~_base_failed(m)).join(quality, "doc_id").groupBy("stratum").agg(F.count_if(good).alias("n"), F.count_if(bad).alias("n_bad"), *rejected)
+    tested = F.array(*(
+        F.struct(F.lit(i).alias("step"), F.col(f"good_{i}").alias("good"), F.col(f"bad_{i}").alias("bad"), F.struct(*(F.lit(c).alias(name) for name, c in cutoffs.items())).alias("cutoffs"))
+        for i, cutoffs in enumerate(path)
+    ))
+    level = (1 - confidence) / F.count("*").over(Window.partitionBy(F.lit(0)))
+    proven = counts.where("n > 0").withColumn("level", level).select("stratum", "n", "n_bad", "level", F.inline(tested)).where(binomial_tail(F.col("good"), F.col("n"), risk) <= F.col("level"))
+    told_apart = F.coalesce(F.try_divide("bad", "n_bad"), F.lit(0.0)) - F.col("good") / F.col("n")
+    return proven.groupBy("stratum").agg(F.max_by("cutoffs", F.struct(told_apart, -F.col("step"))).alias("chosen")).select("stratum", "chosen.*")
 
 
 def judge(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """doc_id, text_hash, the counts, base_failed and kept, for each row of measures.
 
-    base_failed: fewer than 50 words, or over half of the words in repeated three-word windows. kept: not
-    base_failed, and no measure above its stratum's cutoff. Null texts have no words and fail; documents in a
+    kept: not base_failed, and no measure above its stratum's cutoff. Null texts have no words and fail; documents in a
     stratum without cutoffs are held to the base rules alone. Repeated rows are judged alike.
     """
-    joined = measures.join(F.broadcast(cutoffs), "stratum", "left")
+    joined = measures.join(cutoffs, "stratum", "left")
     m = joined["measures"]
-    failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+    failed = _base_failed(m)
     over = F.lit(False)
     for name in CUTOFFS:
         over = over | F.coalesce(m[name] > joined[name], F.lit(False))
