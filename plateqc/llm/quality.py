@@ -40,9 +40,9 @@ def _repeated_words(words: Column, short: int = SHORT) -> Column:
     none, greatest, low = F.lit(0).cast("long"), (1 << 63) - 1, short - 1
 
     def covered(windows: Column, same: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
-        like = lambda windows, step: F.filter(windows, lambda x, i: same(x, F.get(windows, i + step)))
+        like = lambda windows, step: F.transform(F.filter(windows, lambda x, i: same(x, F.get(windows, i + step))), place)
         steps = lambda p: F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
-        total = lambda found: F.aggregate(let(F.sort_array(F.transform(found, place)), steps), none, lambda total, step: total + step)
+        total = lambda places: F.aggregate(let(F.sort_array(places), steps), none, lambda total, step: total + step)
         both = lambda s: let(like(s, 1), lambda first: F.when(F.size(first) > 0, total(F.array_union(first, like(s, -1)))).otherwise(none))
         return let(F.sort_array(windows), both)
 
