@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from plateqc.llm.text import pack, stored, unpack
 
 SAMPLE = 12
+#: Characters of text for each bucket of windows, at most; a bucket's windows are compared in memory.
+BUCKET = 64_000_000
 #: The sketch has two rows of 2**CELL_BITS cells, shuffled in blocks of 2**BLOCK_BITS; the 2**(CELL_BITS - 2) bytes
 #: that tell which cells counted two or more are what is broadcast, whatever the size of the corpus.
 CELL_BITS, BLOCK_BITS = 27, 20
@@ -148,16 +150,15 @@ def _starts(places: list[np.ndarray]) -> dict[str, pa.Array]:
     return {"doc_id": pa.array(doc_id, mask=~named), "text_hash": pa.array(text_hash), "starts": starts}
 
 
-def likely_repeats(docs: DataFrame, window: int) -> DataFrame:
+def likely_repeats(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Windows that the sketch estimates to occur twice or more, sorted out within tasks.
 
     Among the windows that a task holds at once, all but the first of a kind are known to start later than another;
     these come as rows with doc_id, text_hash and starts. Of each kind only the first is left to be compared with
     other tasks', so even the most common window is passed on once by each. Those are packed by range of their hash,
-    the bucket; there are as many as shuffle partitions.
+    the bucket.
     """
-    spark = docs.sparkSession
-    sketch, buckets = spark.sparkContext.broadcast(repeated_cells(docs, window)), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
 
     def sort_out(found: list[tuple]) -> Iterator[pa.RecordBatch]:
         runs, first, later = _split(found)
@@ -219,8 +220,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     has no words.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(likely_repeats(rows, window))
-    later = found.where("bucket is not null").select("bucket", "packed").groupBy("bucket").applyInArrow(_compare, "doc_id long, text_hash long, start int")
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-characters // BUCKET))
+    found = stored(likely_repeats(rows, window, buckets))
+    later = found.where("bucket is not null").select("bucket", "packed").repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_compare, "doc_id long, text_hash long, start int")
     known = found.where("bucket is null").select("doc_id", "text_hash", "starts").union(later.select("doc_id", "text_hash", F.array("start")))
     starts = known.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
     joined = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")), "left").select("doc_id", "text", "starts")
