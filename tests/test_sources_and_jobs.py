@@ -332,3 +332,14 @@ def test_columns_named_by_the_caller(spark):
     table = spark.createDataFrame([("L1", "old", 7, 1.5)], "`Lot No` string, Batch_ID string, SENSOR long, Mean double")
     got = harmonize_columns(table, {"LOT NO": "batch_id", "sensor": "sensor_id", "mean": "pct_change"})
     assert got.first().asDict() == {"batch_id": "L1", "sensor_id": 7, "pct_change": 1.5}
+
+
+def test_files_are_read_once_for_stored_lines(spark, scratch):
+    rows = plate_dicts(Plate().sensor(wells=2))
+    write_csv(f"{scratch}/good_proc.csv", COLUMNS, rows)
+    write_csv(f"{scratch}/bad_proc.csv", [c for c in COLUMNS if c != "Well"], rows)
+    spark.sparkContext.setCheckpointDir(f"{scratch}/kept")
+    found, rejects = read_measurement_files(spark, [scratch], store=lambda lines: lines.checkpoint())
+    for df in (found, rejects):
+        assert "Scan text" not in df._jdf.queryExecution().toString()
+    assert found.count() == len(rows) and [r.reason for r in rejects.collect()] == ["missing_column:Well"]
