@@ -10,6 +10,8 @@ import os
 from helpers import data_dir
 from plateqc.operators import readings as R
 from plateqc.operators.specs import load_spec_sheet
+from plateqc.plans.processor import PlateJudgement
+from plates import Plate, frame, specs_df
 
 
 def plan_lines(df):
@@ -51,3 +53,14 @@ def test_variance_summary_reads_its_table_twice_at_most(spark):
 
     lines = plan_lines(variance_summary_run(spark, data_dir("sf0.001")))
     assert 1 <= sum("FileScan parquet" in line for line in lines) <= 2
+
+
+def test_wells_are_only_joined_by_sensor_for_the_export(spark):
+    """Else whole wide rows would be shuffled for each batch column."""
+    plan = plan_lines(PlateJudgement(spark, frame(spark, Plate().sensor(wells=2).rows), specs_df(spark)).wide_results)
+    assert "frame" in next(line for line in plan if "Join" in line)
+
+
+def test_partitions_of_readings_grow_with_the_measurements(spark):
+    rows = frame(spark, Plate().sensor(wells=2).rows)
+    assert R.partition_by_sensor(rows, 50 * R.ROWS_PER_PARTITION).rdd.getNumPartitions() == 50
