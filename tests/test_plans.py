@@ -9,6 +9,7 @@ import os
 
 from helpers import data_dir
 from plateqc.operators import readings as R
+from plateqc.operators.lots import catalog_release
 from plateqc.operators.specs import load_spec_sheet
 from plateqc.plans.processor import PlateJudgement
 from plates import Plate, frame, specs_df
@@ -64,3 +65,12 @@ def test_wells_are_only_joined_by_sensor_for_the_export(spark):
 def test_partitions_of_readings_grow_with_the_measurements(spark):
     rows = frame(spark, Plate().sensor(wells=2).rows)
     assert R.partition_by_sensor(rows, 50 * R.ROWS_PER_PARTITION).rdd.getNumPartitions() == 50
+
+
+def test_wells_of_a_sensor_are_counted_before_they_are_shuffled(spark):
+    """Else one task would hold the wells of many lots, as their rows are small when compressed."""
+    lots = spark.read.parquet(f"{data_dir('sf0.001')}/lot_results.parquet")
+    lines = plan_lines(catalog_release(lots)[1].sensor_rows)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "sensor_cv" in line)
+    first = next(line for line in reversed(lines[:scan]) if "Aggregate" in line or "Exchange" in line)
+    assert "partial_count" in first and "collect_set" not in first
