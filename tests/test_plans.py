@@ -67,6 +67,11 @@ def test_partitions_of_readings_grow_with_the_measurements(spark):
     assert R.partition_by_sensor(rows, 50 * R.ROWS_PER_PARTITION).rdd.getNumPartitions() == 50
 
 
+def test_stored_readings_are_not_shuffled_again(spark):
+    judgement = PlateJudgement(spark, frame(spark, Plate().sensor(wells=2).rows), specs_df(spark), materialize=True)
+    assert not any("Exchange" in line for line in plan_lines(judgement.readings_all_files.groupBy(*R.WELL_KEY).count()))
+
+
 def test_wells_of_a_sensor_are_counted_before_they_are_shuffled(spark):
     """Else one task would hold the wells of many lots, as their rows are small when compressed."""
     lots = spark.read.parquet(f"{data_dir('sf0.001')}/lot_results.parquet")
