@@ -8,6 +8,8 @@ and the sensor-key partitioning comes after the deduplication.
 import os
 
 from helpers import data_dir
+from pyspark.sql import functions as F
+
 from plateqc.operators import readings as R
 from plateqc.operators.lots import catalog_release
 from plateqc.operators.specs import load_spec_sheet
@@ -67,6 +69,23 @@ def test_partitions_of_readings_grow_with_the_measurements(spark):
     assert R.partition_by_sensor(rows, 50 * R.ROWS_PER_PARTITION).rdd.getNumPartitions() == 50
 
 
+def test_tasks_that_store_readings_get_no_more_rows_as_tables_grow(spark, scratch):
+    """Else the tasks that drop copies would sort ever more rows each."""
+    judgement = PlateJudgement(spark, frame(spark, Plate().sensor(wells=2).rows), specs_df(spark), materialize=True)
+    counted = spark.range(1000).groupBy(F.col("id") % 7).count()
+    assert judgement._cut(counted, 50 * R.ROWS_PER_PARTITION).rdd.getNumPartitions() == 50
+    # Random numbers cannot be compressed: 8 bytes each, in row groups of 1 MB.
+    spark.range(0, 8_000_000, 1, 1).select(F.rand(1)).write.option("parquet.block.size", 1 << 20).parquet(f"{scratch}/numbers")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert spark.read.parquet(f"{scratch}/numbers").rdd.getNumPartitions() == 1
+        assert judgement._cut(spark.read.parquet(f"{scratch}/numbers")).rdd.getNumPartitions() >= 4
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_stored_readings_are_not_shuffled_again(spark):
     judgement = PlateJudgement(spark, frame(spark, Plate().sensor(wells=2).rows), specs_df(spark), materialize=True)
     assert not any("Exchange" in line for line in plan_lines(judgement.readings_all_files.groupBy(*R.WELL_KEY).count()))
