@@ -11,7 +11,9 @@ from helpers import data_dir
 from pyspark.sql import functions as F
 
 from plateqc.operators import readings as R
+from plateqc.operators import sensors as S
 from plateqc.operators.lots import catalog_release
+from plateqc.operators.monitoring import file_facts
 from plateqc.operators.specs import load_spec_sheet
 from plateqc.plans.processor import PlateJudgement
 from plates import Plate, frame, specs_df
@@ -98,3 +100,16 @@ def test_wells_of_a_sensor_are_counted_before_they_are_shuffled(spark):
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "sensor_cv" in line)
     first = next(line for line in reversed(lines[:scan]) if "Aggregate" in line or "Exchange" in line)
     assert "partial_count" in first and "collect_set" not in first
+
+
+def test_sensors_are_judged_without_sorting_their_readings(spark):
+    judgement = PlateJudgement(spark, frame(spark, Plate().sensor(wells=3, failing=1).rows), specs_df(spark), materialize=True)
+    summary = S.sensor_summary(judgement.readings_all_files, judgement.sheet)
+    assert not any("Window" in line or "Exchange" in line for line in plan_lines(summary))
+    assert [(r.regular_wells, r.regular_passing, r.leak_wells) for r in summary.collect()] == [(3, 2, 0)]
+
+
+def test_facts_of_files_are_reduced_without_sorting_rows(spark):
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "measurements.parquet"))
+    lines = plan_lines(file_facts(rows))
+    assert "HashAggregate" in lines[first_index(lines, "partial_min(arrived_at")]
