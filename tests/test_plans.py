@@ -113,3 +113,8 @@ def test_facts_of_files_are_reduced_without_sorting_rows(spark):
     rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "measurements.parquet"))
     lines = plan_lines(file_facts(rows))
     assert "HashAggregate" in lines[first_index(lines, "partial_min(arrived_at")]
+
+
+def test_exported_wells_need_no_windows_over_readings(spark):
+    judgement = PlateJudgement(spark, frame(spark, Plate().sensor(wells=3).rows), specs_df(spark), materialize=True)
+    assert not any("Window" in line for line in plan_lines(judgement.export_rows))
