@@ -118,6 +118,11 @@ def test_variance_summary_counts_what_it_leaves_out(spark, scratch):
     assert left_out.get == {"readings": len(rows), "other_systems": len(rows) // 3}
 
 
+def test_returned_variance_summary_does_not_run_the_study_again(spark, scratch):
+    summary = write_variance_summary(spark.createDataFrame(rows_for([("20250101A", 10)], "Stonehenge"), STUDY_SCHEMA), f"{scratch}/summary", "now")
+    assert summary.storageLevel.useMemory and summary.count() == 6
+
+
 def test_small_results_have_one_file_per_source(spark, scratch):
     from plateqc.sources.results_store import write_results
 
